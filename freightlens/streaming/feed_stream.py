@@ -36,12 +36,13 @@ BATCH_COLUMN = "batch"
 
 
 def feed_stream(
-    spark: SparkSession, source_dir: str, file_pattern: str = "segment_feed*", max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """A stream of raw feed rows from the Parquet files landing in ``source_dir``."""
+    """A stream of raw feed rows from the Parquet files landing in ``source_dir`` (sub-folders included)."""
     return (
         spark.readStream.schema(RAW_FEED_SCHEMA)
         .option("pathGlobFilter", file_pattern)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
@@ -52,21 +53,9 @@ def row_fingerprint(cols=TRIP_FIELDS):
     return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in cols])), 256))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame:
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType())])
-    return (
-        spark.read.schema(full)
-        .parquet(path)
-        .where(F.col(BATCH_COLUMN).cast("long") < F.lit(before))
-        .drop(BATCH_COLUMN)
-    )
-
-
 class StreamingCleaner:
     """Cleans each micro-batch and appends the new cleaned rows to the staging table."""
 
-    FINGERPRINTS = StructType([StructField("fingerprint", RAW_FEED_SCHEMA["feed_file"].dataType)])
-
     def __init__(self, staging_path: str, fingerprints_path: str):
         self.staging_path = staging_path
         self.fingerprints_path = fingerprints_path
@@ -256,3 +245,76 @@ def cleaned_staging(spark: SparkSession, staging_path: str) -> DataFrame:
 
 def appended_trips(store: StarStore) -> DataFrame:
     return store.read("trip_journal").select(*FIRST_ROW_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Whole jobs: run a stream over a landing folder and return its result.
+
+
+def clean_feed_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    file_pattern: str = "*.parquet",
+    max_files_per_trigger: int = 1,
+    once: bool = True,
+) -> DataFrame:
+    """Cleans the feed files in ``landing_dir`` as a stream; returns the staging table.
+
+    With ``once`` the stream processes the files present and stops; otherwise it
+    keeps running and the staging table grows as files land. Progress is kept in
+    ``work_dir/checkpoint``, so calling this again resumes where it stopped.
+    """
+    stream = feed_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
+    staging = os.path.join(work_dir, "staging")
+    query = run_clean_stream(
+        stream, staging, os.path.join(work_dir, "row_fingerprints"), os.path.join(work_dir, "checkpoint"), once
+    )
+    if not once:
+        return query
+    query.awaitTermination()
+    return cleaned_staging(spark, staging)
+
+
+def load_feed_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    store: StarStore,
+    file_pattern: str = "*.parquet",
+    max_files_per_trigger: int = 1,
+    once: bool = True,
+):
+    """Loads the feed files in ``landing_dir`` into the store as a stream; returns the appended trips."""
+    stream = feed_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
+    query = run_load_stream(stream, store, os.path.join(store.root, "_checkpoints", "load"), once)
+    if not once:
+        return query
+    query.awaitTermination()
+    return appended_trips(store)
+
+
+def daily_stats_stream(spark: SparkSession, store: StarStore, stored: Star, once: bool = True) -> DataFrame:
+    """Keeps per-date totals of the trips the loading stream appends; returns daily stats over all trips."""
+    totals = os.path.join(store.root, "_stream_totals", "daily")
+    query = run_daily_totals_stream(spark, store, totals, os.path.join(store.root, "_checkpoints", "daily"), once)
+    query.awaitTermination() if once else None
+    return daily_stats_from_totals(stored, _read_totals(spark, totals, _daily_totals))
+
+
+def route_performance_stream(spark: SparkSession, store: StarStore, stored: Star, once: bool = True) -> DataFrame:
+    """Keeps per-route totals of the trips the loading stream appends; returns route performance over all trips."""
+    totals = os.path.join(store.root, "_stream_totals", "routes")
+    query = run_route_totals_stream(spark, store, totals, os.path.join(store.root, "_checkpoints", "routes"), once)
+    query.awaitTermination() if once else None
+    return route_performance_from_totals(stored, _read_totals(spark, totals, _route_totals))
+
+
+def _read_totals(spark: SparkSession, path: str, shape) -> DataFrame:
+    """The latest totals the aggregation stream wrote; empty totals before its first batch."""
+    if _exists(spark, path):
+        return spark.read.parquet(path)
+    journal = StructType([f for f in JOURNAL_SCHEMA.fields])
+    empty = spark.createDataFrame([], journal).select(
+        "*", F.col("source_name").alias("source"), F.col("destination_name").alias("destination")
+    )
+    return shape(empty)
