@@ -18,10 +18,10 @@ SUMMARY_MEASURES = (
 
 # Anomaly rules: name, message after the count, and the test a trip must pass to count.
 ANOMALY_RULES = (
-    ("early", " trips arrived >1 hour early", F.col("time_deviation") < F.lit(-60)),
-    ("late", " trips with >5 hour delays", F.col("time_deviation") > F.lit(300)),
-    ("zero_distance", " trips with zero distance", F.col("actual_distance_to_destination") == F.lit(0)),
-    ("same_place", " trips with same source and destination", F.col("source_name") == F.col("dest_name")),
+    ("early", " trips arrived >1 hour early", lambda: F.col("time_deviation") < F.lit(-60)),
+    ("late", " trips with >5 hour delays", lambda: F.col("time_deviation") > F.lit(300)),
+    ("zero_distance", " trips with zero distance", lambda: F.col("actual_distance_to_destination") == F.lit(0)),
+    ("same_place", " trips with same source and destination", lambda: F.col("source_name") == F.col("dest_name")),
 )
 
 _QUARTILES = (0.25, 0.5, 0.75)
@@ -59,7 +59,7 @@ def missing_value_profile(view: DataFrame) -> DataFrame:
 
 def anomaly_counts(view: DataFrame) -> DataFrame:
     """Counts of very early, very late, zero-distance and same-place trips; zero counts left out."""
-    counts = view.agg(*[F.count_if(test).alias(name) for name, _, test in ANOMALY_RULES])
+    counts = view.agg(*[F.count_if(test()).alias(name) for name, _, test in ANOMALY_RULES])
     rows = counts.select(
         F.explode(
             F.array(

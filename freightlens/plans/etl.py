@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import count_true
 from freightlens.operators import cleaning, loading
-from freightlens.operators.reports import route_performance
+from freightlens.operators import reports
 from freightlens.operators.views import Star
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
 from freightlens.session import new_work_dir
@@ -322,4 +322,4 @@ def feed_to_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_route_performance_via_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report through a fresh star, as the warehouse would compute it."""
     cleaned = cleaning.clean_segments(read_feed(spark, data_dir), dedupe=False)
-    return route_performance(fresh_star_from_feed(cleaned))
+    return reports.route_performance(fresh_star_from_feed(cleaned))

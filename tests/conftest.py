@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,19 +62,30 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def normalized(rows, digits: int = 6, ordered: bool = False):
-    """Rows as tuples with floats rounded, sorted unless the order is part of the result."""
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return out if ordered else sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row):
+    return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in row)
 
 
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(got, want, ordered: bool = False, rel: float = 1e-9):
+    """Asserts two row lists are equal, floats within a relative tolerance, order ignored unless ``ordered``."""
+    got = [tuple(_norm(v) for v in r) for r in got]
+    want = [tuple(_norm(v) for v in r) for r in want]
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    if not ordered:
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)), f"{g} != {w}"

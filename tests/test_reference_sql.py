@@ -1,0 +1,51 @@
+"""Every query that has reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from freightlens.plans import dashboard, etl, sql
+from tests.conftest import assert_same_rows, data_root, duck_over
+
+# Queries whose order is part of the result.
+ORDERED = {
+    "daily_stats",
+    "route_performance",
+    "daily_kpis",
+    "deviation_histogram",
+    "route_type_distribution",
+    "problem_routes",
+    "top_routes_by_volume",
+    "day_of_week_stats",
+    "route_daily_trend",
+    "recent_route_trips",
+    "critical_routes",
+    "inefficient_routes",
+    "operational_alerts",
+    "missing_value_profile",
+    "feed_to_route_performance",
+}
+
+BATCH_QUERIES = [n for n in sql.available() if hasattr(etl, n) or hasattr(dashboard, n)]
+
+
+def _query(name):
+    return getattr(etl, name, None) or getattr(dashboard, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_query_matches_reference_sql(spark, name, scale):
+    data_dir = os.path.join(data_root(), scale)
+    want = duck_over(data_dir).execute(sql.render(name)).fetchall()
+    got = [tuple(r) for r in _query(name)(spark, data_dir).collect()]
+    assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+def test_every_batch_query_has_sql_or_a_property_test():
+    without_sql = {"build_dim_date", "build_dim_location", "build_dim_vehicles", "extend_dim_date",
+                   "extend_dim_location", "resolve_fact_keys", "segment_factor_sample",
+                   "distance_time_sample", "approx_numeric_summary", "dashboard_refresh"}
+    assert not without_sql & set(BATCH_QUERIES)
