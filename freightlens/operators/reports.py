@@ -270,7 +270,7 @@ def route_deviation_matrix(star: Star, k: int = 20) -> DataFrame:
     return grid.select(
         "source",
         "destination",
-        F.coalesce(hit.getItem(0)["avg_deviation"], F.lit(0.0)).alias("avg_deviation"),
+        F.coalesce(F.get(hit, 0)["avg_deviation"], F.lit(0.0)).alias("avg_deviation"),
     )
 
 

@@ -279,3 +279,14 @@ def test_rounding_is_half_even(spark):
     assert rows == {"A → B": 0.25}
     neg = trip_rows(spark, [{"time_deviation": -0.001}])
     assert str(reports.top_routes_by_volume(neg).collect()[0]["avg_deviation"]) == "0.0"
+
+
+def test_deviation_matrix_fills_missing_pairs_with_zero(spark):
+    facts, locations = [], [(1, "C1", "A", "Source"), (2, "C2", "B", "Source"),
+                            (3, "C3", "X", "Destination"), (4, "C4", "Y", "Destination")]
+    for i in range(11):
+        facts.append((f"ax{i}", "s", "Ftl", 1, 1, 3, 1, 10.0, 8.0, 2.0, 5.0, 4.0, 1.0, False))
+        facts.append((f"by{i}", "s", "Ftl", 1, 2, 4, 1, 10.0, 7.0, 3.0, 5.0, 4.0, 1.0, False))
+    star = _star(spark, facts, [(1, dt.date(2025, 3, 10), 10, 3, 2025, "Monday", False)], locations, [(1, "Unknown")])
+    grid = sorted(tuple(r) for r in reports.route_deviation_matrix(star).collect())
+    assert grid == [("A", "X", 2.0), ("A", "Y", 0.0), ("B", "X", 0.0), ("B", "Y", 3.0)]
