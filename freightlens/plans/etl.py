@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import count_true
-from freightlens.operators import cleaning, loading
+from freightlens.operators import cleaning, feed_audit, loading
 from freightlens.operators import reports
 from freightlens.operators.views import Star
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
@@ -323,3 +323,18 @@ def feed_route_performance_via_star(spark: SparkSession, data_dir: str) -> DataF
     """The same report through a fresh star, as the warehouse would compute it."""
     cleaned = cleaning.clean_segments(read_feed(spark, data_dir), dedupe=False)
     return reports.route_performance(fresh_star_from_feed(cleaned))
+
+
+def centre_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre codes the feed uses with more than one name."""
+    return feed_audit.centre_name_variants(loading.accepted_rows(_flagged(spark, data_dir)))
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after trip creation each feed file's rows arrive."""
+    return feed_audit.feed_arrival_lag(cleaning.clean_segments(read_feed(spark, data_dir)))
+
+
+def hub_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source centre's share of segments and trips."""
+    return feed_audit.hub_load_share(loading.accepted_rows(_flagged(spark, data_dir)))

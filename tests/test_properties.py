@@ -163,3 +163,26 @@ def test_streaming_load_matches_batch(spark, sf0001):
     daily = feed_stream.daily_stats_stream(spark, store, read_star(spark, sf0001))
     direct = reports.daily_stats(store.star())
     assert sorted((r[0], r[1], r[3]) for r in daily.collect()) == sorted((r[0], r[1], r[3]) for r in direct.collect())
+
+
+def test_arrival_lag_matches_a_direct_computation(spark, sf001):
+    from freightlens.plans import sql
+    from tests.conftest import duck_over
+
+    got = {r["feed_file"]: r for r in etl.feed_arrival_lag(spark, sf001).collect()}
+    cleaned = sql.render("clean_trip_feed")
+    want = duck_over(sf001).execute(
+        f"""SELECT feed_file, count(*) AS n,
+                   min(epoch_us(received_at) - epoch_us(trip_creation_time)) / 3.6e9 AS lo,
+                   max(epoch_us(received_at) - epoch_us(trip_creation_time)) / 3.6e9 AS hi,
+                   list(epoch_us(received_at) - epoch_us(trip_creation_time)) AS lags
+            FROM ({cleaned}) c WHERE trip_creation_time IS NOT NULL GROUP BY feed_file"""
+    ).fetchall()
+    assert len(got) == len(want)
+    for feed_file, n, lo, hi, lags in want:
+        row = got[feed_file]
+        assert row["row_count"] == n
+        assert row["min_lag_hours"] == pytest.approx(lo) and row["max_lag_hours"] == pytest.approx(hi)
+        ordered = sorted(v / 3.6e9 for v in lags)
+        assert ordered[0] <= row["median_lag_hours"] <= ordered[-1]
+        assert row["median_lag_hours"] in [pytest.approx(v) for v in ordered]

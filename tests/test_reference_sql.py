@@ -26,6 +26,8 @@ ORDERED = {
     "operational_alerts",
     "missing_value_profile",
     "feed_to_route_performance",
+    "centre_name_variants",
+    "hub_load_share",
 }
 
 BATCH_QUERIES = [n for n in sql.available() if hasattr(etl, n) or hasattr(dashboard, n)]
