@@ -34,6 +34,13 @@ REJECT_REASONS = (
 # The one vehicle type the loader knows.
 DEFAULT_VEHICLE_TYPE = "Unknown"
 
+# Natural key and id column of each dimension.
+DIMENSION_KEYS = {
+    "dim_date": (("full_date",), "date_id"),
+    "dim_location": (("center_code", "center_name", "type"), "location_id"),
+    "dim_vehicles": (("vehicle_type",), "vehicle_id"),
+}
+
 # Roles a centre plays on a leg, as stored in dim_location.type.
 SOURCE_ROLE = "Source"
 DESTINATION_ROLE = "Destination"
@@ -179,6 +186,24 @@ def _hashed_id(key_cols: Sequence[str], salt: int):
     )
 
 
+def with_hashed_ids(members: DataFrame, key_cols: Sequence[str], id_col: str, salt: int = 0) -> DataFrame:
+    """Members with a candidate id: a salted, non-negative 64-bit hash of the natural key."""
+    return members.withColumn(id_col, _hashed_id(list(key_cols), salt))
+
+
+def id_clashes(members: DataFrame, id_col: str, taken_ids: DataFrame | None = None) -> DataFrame:
+    """Ids that two members share, or that a member shares with ``taken_ids``."""
+    counts = members.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+    if taken_ids is None:
+        return counts.where(F.col("_n") > 1).select(id_col)
+    taken = taken_ids.select(F.col(id_col)).distinct().withColumn("_taken", F.lit(True))
+    return (
+        counts.join(taken, id_col, "left")
+        .where((F.col("_n") > 1) | F.col("_taken").isNotNull())
+        .select(id_col)
+    )
+
+
 def assign_surrogate_ids(
     members: DataFrame,
     key_cols: Sequence[str],
@@ -193,20 +218,9 @@ def assign_surrogate_ids(
     are re-hashed with the next salt until none does.
     """
     key_cols = list(key_cols)
-    members = members.withColumn(id_col, _hashed_id(key_cols, 0)).persist(StorageLevel.MEMORY_AND_DISK)
-    taken = (
-        taken_ids.select(F.col(id_col)).distinct().withColumn("_taken", F.lit(True))
-        if taken_ids is not None
-        else None
-    )
+    members = with_hashed_ids(members, key_cols, id_col).persist(StorageLevel.MEMORY_AND_DISK)
     for salt in range(1, max_attempts + 1):
-        counts = members.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-        if taken is not None:
-            counts = counts.join(taken, id_col, "left")
-            clash = (F.col("_n") > 1) | F.col("_taken").isNotNull()
-        else:
-            clash = F.col("_n") > 1
-        clashing = counts.where(clash).select(id_col, F.lit(True).alias("_clash"))
+        clashing = id_clashes(members, id_col, taken_ids).select(id_col, F.lit(True).alias("_clash"))
         if clashing.isEmpty():
             return members
         rehashed = (
@@ -243,13 +257,17 @@ def build_dim_vehicles(accepted: DataFrame) -> DataFrame:
     return members.select(*DIM_VEHICLES_SCHEMA.fieldNames())
 
 
+def missing_members(existing: DataFrame, members: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """Members not yet stored: no stored row has the same natural key (NULL matches nothing)."""
+    natural_key = list(natural_key)
+    return members.join(existing.select(*natural_key), natural_key, "left_anti")
+
+
 def new_dimension_members(
     existing: DataFrame, members: DataFrame, natural_key: Sequence[str], id_col: str
 ) -> DataFrame:
-    """Members not yet stored (exact match on the natural key; NULL matches nothing), with fresh ids."""
-    natural_key = list(natural_key)
-    stored_keys = existing.select(*natural_key)
-    missing = members.join(stored_keys, natural_key, "left_anti")
+    """Members not yet stored, with fresh ids unique in the extended dimension."""
+    missing = missing_members(existing, members, natural_key)
     return assign_surrogate_ids(missing, natural_key, id_col, taken_ids=existing)
 
 

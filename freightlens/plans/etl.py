@@ -46,6 +46,7 @@ def load_feed_job(
     run_id: str,
     max_errors: int | None = 100,
     per_file: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Loads cleaned rows into the store's star as run ``run_id``; returns the report rows.
 
@@ -60,6 +61,11 @@ def load_feed_job(
     the run done. Every write replaces the run's own earlier output and every
     comparison excludes it, so rerunning a run after a crash gives the same tables,
     and loading the same feed again as a new run adds nothing.
+
+    The cleaned rows, marked with their reject reason and budget, are written once
+    so the later steps do not recompute them; pass ``materialize=False`` when
+    ``cleaned`` already reads a written table. The file positions and budget cuts
+    have one row per feed file, so they are broadcast.
     """
     spark = cleaned.sparkSession
     existing = store.star(exclude_run=run_id)
@@ -69,45 +75,25 @@ def load_feed_job(
         positions = files.select(
             "feed_file", F.row_number().over(Window.orderBy("_received", "feed_file")).alias("_file_pos")
         )
-        flagged = flagged.join(positions, "feed_file", "inner")
+        flagged = flagged.join(F.broadcast(positions), "feed_file", "inner")
     else:
         flagged = flagged.withColumn("_file_pos", F.lit(1))
     if max_errors is None:
         marked = flagged.withColumn("_in_budget", F.lit(True))
     else:
         cuts = loading.error_budget_cuts(flagged, ["_file_pos"], max_errors)
-        marked = flagged.join(cuts, "_file_pos", "left").withColumn(
+        marked = flagged.join(F.broadcast(cuts), "_file_pos", "left").withColumn(
             "_in_budget", F.col("budget_cut").isNull() | (F.col("ingest_seq") <= F.col("budget_cut"))
         )
-    marked_path = store.work_path(run_id, "marked_feed")
-    marked.write.mode("overwrite").parquet(marked_path)
-    marked = spark.read.parquet(marked_path)
+    if materialize:
+        marked_path = store.work_path(run_id, "marked_feed")
+        marked.write.mode("overwrite").parquet(marked_path)
+        marked = spark.read.parquet(marked_path)
     kept = marked.where(F.col("_in_budget"))
     accepted = loading.accepted_rows(kept)
 
     store.write_run("quarantine", loading.rejected_rows(kept), run_id)
-    store.write_run(
-        "dim_date",
-        loading.new_dimension_members(existing.dim_date, loading.date_members(accepted), ["full_date"], "date_id"),
-        run_id,
-    )
-    store.write_run(
-        "dim_location",
-        loading.new_dimension_members(
-            existing.dim_location,
-            loading.location_members(accepted),
-            ["center_code", "center_name", "type"],
-            "location_id",
-        ),
-        run_id,
-    )
-    store.write_run(
-        "dim_vehicles",
-        loading.new_dimension_members(
-            existing.dim_vehicles, loading.vehicle_members(accepted), ["vehicle_type"], "vehicle_id"
-        ),
-        run_id,
-    )
+    write_new_members(store, existing, accepted, run_id)
 
     current = store.star()
     first = loading.first_row_per_trip(accepted, order_cols=("_file_pos", "ingest_seq"), extra_cols=("feed_file",))
@@ -144,6 +130,33 @@ def load_feed_job(
     return store.read_run("load_runs", run_id)
 
 
+def write_new_members(store: StarStore, existing: Star, accepted: DataFrame, run_id: str) -> None:
+    """Writes the dimension members the accepted rows add, as run ``run_id`` of each dimension.
+
+    Candidate ids are hashes of the natural key; one job then checks all three
+    dimensions for an id used twice, and only a dimension with a clash is written
+    again with ids that are checked one salt at a time.
+    """
+    members = {
+        "dim_date": loading.date_members(accepted),
+        "dim_location": loading.location_members(accepted),
+        "dim_vehicles": loading.vehicle_members(accepted),
+    }
+    stored = existing.tables()
+    for name, (key, id_col) in loading.DIMENSION_KEYS.items():
+        fresh = loading.missing_members(stored[name], members[name], key)
+        store.write_run(name, loading.with_hashed_ids(fresh, key, id_col), run_id)
+    checks = [
+        loading.id_clashes(store.read_run(name, run_id), id_col, stored[name]).select(F.lit(name).alias("dim"))
+        for name, (_, id_col) in loading.DIMENSION_KEYS.items()
+    ]
+    clashing = checks[0].unionByName(checks[1]).unionByName(checks[2]).distinct().collect()
+    for (name,) in clashing:
+        key, id_col = loading.DIMENSION_KEYS[name]
+        fresh = loading.missing_members(stored[name], members[name], key)
+        store.write_run(name, loading.assign_surrogate_ids(fresh, key, id_col, taken_ids=stored[name]), run_id)
+
+
 def incremental_load_job(
     raw: DataFrame, store: StarStore, max_errors: int | None = 100, files_per_run: int | None = None
 ) -> DataFrame:
@@ -271,7 +284,7 @@ def load_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the feed, then loads it (budget 100) into a warehouse over the stored star; the report row."""
     store = _store_over(spark, data_dir, "load")
     staged = clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"))
-    report = load_feed_job(store, staged, run_id="full-load", max_errors=100)
+    report = load_feed_job(store, staged, run_id="full-load", max_errors=100, materialize=False)
     return report.select("rows_read", "inserted", "errors", "skipped", "processed")
 
 
@@ -279,7 +292,7 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the four star tables after a full load (budget 100) over the stored star."""
     store = _store_over(spark, data_dir, "load")
     staged = clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"))
-    load_feed_job(store, staged, run_id="full-load", max_errors=100)
+    load_feed_job(store, staged, run_id="full-load", max_errors=100, materialize=False)
     return loading.table_row_counts(store.star().tables())
 
 

@@ -96,7 +96,7 @@ class StreamingLoader(StreamingCleaner):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = self.clean_batch(batch, batch_id)
-        load_feed_job(self.store, cleaned, run_id=f"batch-{batch_id:010d}", max_errors=None)
+        load_feed_job(self.store, cleaned, run_id=f"batch-{batch_id:010d}", max_errors=None, materialize=False)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
