@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import round_half_even
@@ -105,15 +107,101 @@ def _summary_rows(view: DataFrame, quartile_exprs: dict[str, list], rounded: boo
     return one_row.select(F.inline(F.array(*structs)))
 
 
+def exact_quartiles(
+    view: DataFrame, measures=SUMMARY_MEASURES, accuracy: int | None = None, full_bracket_limit: int = 1_000_000
+) -> DataFrame:
+    """Exact quartiles (linear interpolation at position p * (count - 1)) of each measure.
+
+    No task holds a whole column. A quantile sketch first brackets each needed
+    rank between two values whose ranks are certainly below and above it; then one
+    aggregation counts the values under each bracket and groups the values inside
+    it, and a running count over each bracket's distinct values finds the value at
+    the rank. With sketch accuracy A the sketch holds O(A) entries and a bracket
+    about 4 * count / A values; A defaults to sqrt(count), at least 10,000. A
+    measure with at most ``full_bracket_limit`` values is bracketed by its minimum
+    and maximum, so its running count covers at most that many distinct values.
+    Returns (measure, q25, q50, q75); quartiles are NULL for a measure with no values.
+    """
+    values = view.select(
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures]))
+    ).where(F.col("x").isNotNull())
+    counts = {r["measure"]: r["n"] for r in values.groupBy("measure").agg(F.count(F.lit(1)).alias("n")).collect()}
+    large = [n for n in counts.values() if n > full_bracket_limit]
+    acc = accuracy or max(10000, int(math.isqrt(max(large, default=0))) + 1)
+    # Sketch ranks are within count / acc of the target; the extra 2 / count covers the
+    # difference between positions p * count and p * (count - 1).
+    delta = 2.0 / acc + (2.0 / min(large) if large else 0.0)
+    use_sketch = F.col("n") > F.lit(full_bracket_limit)
+
+    probes = []
+    for p in _QUARTILES:
+        probes += [max(0.0, p - delta), min(1.0, p + delta)]
+    sketch = values.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("x").alias("lo_all"),
+        F.max("x").alias("hi_all"),
+        F.percentile_approx("x", F.array(*[F.lit(q) for q in probes]), acc).alias("probe"),
+    )
+    targets = sketch.select(
+        "measure",
+        "n",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("quartile"),
+                        F.lit(p).alias("p"),
+                        F.when(use_sketch & F.lit(p - delta > 0), F.col("probe")[2 * i])
+                        .otherwise(F.col("lo_all"))
+                        .alias("lo"),
+                        F.when(use_sketch & F.lit(p + delta < 1), F.col("probe")[2 * i + 1])
+                        .otherwise(F.col("hi_all"))
+                        .alias("hi"),
+                    )
+                    for i, p in enumerate(_QUARTILES)
+                ]
+            )
+        ),
+    ).withColumn("pos", F.col("p") * (F.col("n") - 1))
+    # One row per measure and quartile; the bracket table is tiny, so it is broadcast.
+    tagged = values.join(F.broadcast(targets.select("measure", "quartile", "lo", "hi")), "measure")
+    below = tagged.groupBy("measure", "quartile").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
+    inside = (
+        tagged.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+        .groupBy("measure", "quartile", "x")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    w = Window.partitionBy("measure", "quartile").orderBy("x")
+    ranked = (
+        inside.join(below, ["measure", "quartile"])
+        .join(targets.select("measure", "quartile", "pos"), ["measure", "quartile"])
+        .withColumn("last", F.col("below") + F.sum("c").over(w) - 1)
+        .withColumn("first", F.col("last") - F.col("c") + 1)
+    )
+    k_lo, k_hi = F.floor(F.col("pos")), F.ceil(F.col("pos"))
+    picked = ranked.groupBy("measure", "quartile", "pos").agg(
+        F.min(F.when((F.col("first") <= k_lo) & (F.col("last") >= k_lo), F.col("x"))).alias("v_lo"),
+        F.min(F.when((F.col("first") <= k_hi) & (F.col("last") >= k_hi), F.col("x"))).alias("v_hi"),
+    )
+    value = F.col("v_lo") + (F.col("pos") - F.floor(F.col("pos"))) * (F.col("v_hi") - F.col("v_lo"))
+    per_quartile = picked.select("measure", "quartile", value.alias("q"))
+    return per_quartile.groupBy("measure").pivot("quartile", [0, 1, 2]).agg(F.first("q")).select(
+        "measure", F.col("0").alias("q25"), F.col("1").alias("q50"), F.col("2").alias("q75")
+    )
+
+
 def numeric_summary(view: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact quartiles and max of the five measures, to 2 decimals.
 
-    Quartiles interpolate linearly at position p * (count - 1). The exact percentile
-    aggregate keeps one counter per distinct value and merges them map-side; for
-    inputs with very many distinct values use :func:`approx_numeric_summary`.
+    Quartiles interpolate linearly at position p * (count - 1) and come from
+    :func:`exact_quartiles`, which never gathers a whole column in one task.
     """
-    q = {m: F.percentile(F.col(m), F.array(*[F.lit(p) for p in _QUARTILES])) for m in SUMMARY_MEASURES}
-    return _summary_rows(view, q, rounded=True)
+    q = exact_quartiles(view)
+    no_quartiles = F.array(*[F.lit(None).cast("double")] * len(_QUARTILES))
+    stats = _summary_rows(view, {m: no_quartiles for m in SUMMARY_MEASURES}, rounded=False)
+    joined = stats.drop("q25", "q50", "q75").join(q, "measure", "left")
+    cols = ["mean", "std", "min", "q25", "q50", "q75", "max"]
+    return joined.select("measure", "count", *[round_half_even(F.col(c)).alias(c) for c in cols])
 
 
 def approx_numeric_summary(view: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -186,3 +186,17 @@ def test_arrival_lag_matches_a_direct_computation(spark, sf001):
         ordered = sorted(v / 3.6e9 for v in lags)
         assert ordered[0] <= row["median_lag_hours"] <= ordered[-1]
         assert row["median_lag_hours"] in [pytest.approx(v) for v in ordered]
+
+
+@pytest.mark.parametrize("accuracy", [50, 400])
+def test_exact_quartiles_through_the_sketch_bracket(spark, sf001, accuracy):
+    view = dashboard.trip_view(spark, sf001)
+    got = {r["measure"]: r for r in quality.exact_quartiles(view, accuracy=accuracy, full_bracket_limit=0).collect()}
+    for measure in quality.SUMMARY_MEASURES:
+        values = sorted(r[0] for r in view.select(measure).where(F.col(measure).isNotNull()).collect())
+        n = len(values)
+        for p, column in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            pos = p * (n - 1)
+            lo, hi = values[int(pos)], values[min(int(pos) + 1, n - 1)]
+            want = lo + (pos - int(pos)) * (hi - lo)
+            assert got[measure][column] == pytest.approx(want, rel=1e-12, abs=1e-9)
