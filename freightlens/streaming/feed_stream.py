@@ -3,9 +3,10 @@
 The feed is read with a file stream source. Each micro-batch is cleaned and
 loaded by the batch operators inside ``foreachBatch``:
 
-* Exact repeats are dropped inside the batch by the usual aggregation, and
-  against earlier batches through a table of row fingerprints (SHA-256 of the 23
-  trip fields), so a repeat arriving much later is still dropped.
+* Exact repeats are dropped by a stateful streaming aggregation keyed on the 23
+  trip fields (the state store keeps each distinct row's first arrival), so a
+  repeat arriving much later is still dropped and each micro-batch costs in
+  proportion to its own size.
 * Every write of batch ``N`` goes to its own ``batch=N`` / ``run=batch-N``
   folders with overwrite, and comparisons exclude batch ``N`` itself; a batch
   replayed after a restart therefore replaces its own output and never doubles it.
@@ -48,50 +49,67 @@ def feed_stream(
     )
 
 
-def row_fingerprint(cols=TRIP_FIELDS):
-    """SHA-256 of the trip fields as a JSON array, so NULL and every text value are told apart."""
-    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in cols])), 256))
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Per distinct row of trip fields, its first arrival: a stateful streaming aggregation.
+
+    The state store keeps one entry per distinct row, so a repeat arriving much later
+    still finds its original. Emitted in update mode: each micro-batch returns every
+    key it touched, with the row of the lowest ``ingest_seq`` seen so far.
+    """
+    raw = cleaning.null_na_tokens(cleaning.normalize_column_names(stream))
+    carried = [c for c in raw.columns if c not in TRIP_FIELDS and c != "ingest_seq"]
+    return raw.groupBy(*TRIP_FIELDS).agg(F.min(F.struct("ingest_seq", *carried)).alias("_first"))
 
 
 class StreamingCleaner:
-    """Cleans each micro-batch and appends the new cleaned rows to the staging table."""
+    """Cleans the first arrivals of each micro-batch and appends them to the staging table.
 
-    def __init__(self, staging_path: str, fingerprints_path: str):
+    A key touched by a repeat comes back in a later micro-batch with its original
+    row. Rows arrive in ``ingest_seq`` order, so a row is new exactly when its
+    ``ingest_seq`` is above the highest one staged by earlier micro-batches; that
+    mark is kept in a one-row-per-batch table next to the staging table.
+    """
+
+    def __init__(self, staging_path: str, marks_path: str):
         self.staging_path = staging_path
-        self.fingerprints_path = fingerprints_path
+        self.marks_path = marks_path
+
+    def _high_water(self, spark: SparkSession, batch_id: int) -> int | None:
+        if not _exists(spark, self.marks_path):
+            return None
+        row = (
+            spark.read.parquet(self.marks_path)
+            .where(F.col(BATCH_COLUMN).cast("long") < F.lit(batch_id))
+            .agg(F.max("high_water"))
+            .collect()
+        )
+        return row[0][0]
 
     def clean_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Cleans one micro-batch; returns its new cleaned rows as written to the staging table."""
+        """Cleans the micro-batch's new rows; returns them as written to the staging table."""
         spark = batch.sparkSession
-        raw = cleaning.null_na_tokens(cleaning.normalize_column_names(batch))
-        first = cleaning.drop_exact_duplicates(raw).withColumn("_fp", row_fingerprint())
-        seen_dir = self.fingerprints_path
-        seen = None
-        if batch_id > 0 and _exists(spark, seen_dir):
-            seen = (
-                spark.read.parquet(seen_dir)
-                .where(F.col(BATCH_COLUMN).cast("long") < F.lit(batch_id))
-                .select(F.col("fingerprint").alias("_fp"))
-            )
-        fresh = first.join(seen, "_fp", "left_anti") if seen is not None else first
-        cleaned = cleaning.order_clean_columns(cleaning.standardize_fields(fresh))
+        rows = batch.select(*TRIP_FIELDS, "_first.*")
+        high = self._high_water(spark, batch_id)
+        if high is not None:
+            rows = rows.where(F.col("ingest_seq") > F.lit(high))
+        cleaned = cleaning.order_clean_columns(cleaning.standardize_fields(rows))
         target = os.path.join(self.staging_path, f"{BATCH_COLUMN}={batch_id}")
         cleaned.write.mode("overwrite").parquet(target)
         staged = spark.read.parquet(target)
-        staged.select(F.col("_fp").alias("fingerprint")).write.mode("overwrite").parquet(
-            os.path.join(seen_dir, f"{BATCH_COLUMN}={batch_id}")
+        staged.agg(F.max("ingest_seq").alias("high_water")).write.mode("overwrite").parquet(
+            os.path.join(self.marks_path, f"{BATCH_COLUMN}={batch_id}")
         )
-        return staged.drop("_fp")
+        return staged
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.clean_batch(batch, batch_id)
 
 
 class StreamingLoader(StreamingCleaner):
-    """Cleans each micro-batch, then loads its new rows into the star with no error budget."""
+    """Cleans each micro-batch's first arrivals, then loads them into the star with no error budget."""
 
     def __init__(self, store: StarStore):
-        super().__init__(os.path.join(store.root, "staging"), os.path.join(store.root, "row_fingerprints"))
+        super().__init__(os.path.join(store.root, "staging"), os.path.join(store.root, "staging_marks"))
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -105,10 +123,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def run_clean_stream(stream: DataFrame, staging_path: str, fingerprints_path: str, checkpoint: str, once: bool = True):
+def run_clean_stream(stream: DataFrame, staging_path: str, marks_path: str, checkpoint: str, once: bool = True):
     """Starts the cleaning stream; with ``once`` it processes what has arrived and stops."""
-    writer = stream.writeStream.foreachBatch(StreamingCleaner(staging_path, fingerprints_path)).option(
-        "checkpointLocation", checkpoint
+    writer = (
+        first_arrivals(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(StreamingCleaner(staging_path, marks_path))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -116,7 +137,12 @@ def run_clean_stream(stream: DataFrame, staging_path: str, fingerprints_path: st
 
 def run_load_stream(stream: DataFrame, store: StarStore, checkpoint: str, once: bool = True):
     """Starts the loading stream; with ``once`` it processes what has arrived and stops."""
-    writer = stream.writeStream.foreachBatch(StreamingLoader(store)).option("checkpointLocation", checkpoint)
+    writer = (
+        first_arrivals(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(StreamingLoader(store))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -268,7 +294,7 @@ def clean_feed_stream(
     stream = feed_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
     staging = os.path.join(work_dir, "staging")
     query = run_clean_stream(
-        stream, staging, os.path.join(work_dir, "row_fingerprints"), os.path.join(work_dir, "checkpoint"), once
+        stream, staging, os.path.join(work_dir, "staging_marks"), os.path.join(work_dir, "checkpoint"), once
     )
     if not once:
         return query
