@@ -62,10 +62,11 @@ def with_reject_reason(clean: DataFrame) -> DataFrame:
     return clean.withColumn("reject_reason", reason)
 
 
-def rejected_rows(flagged: DataFrame) -> DataFrame:
-    """The rows that cannot load: ``ingest_seq``, ``trip_uuid`` as cleaned and ``reason``."""
+def rejected_rows(flagged: DataFrame, with_file: bool = False) -> DataFrame:
+    """The rows that cannot load: ``ingest_seq``, ``trip_uuid`` as cleaned and ``reason`` (and ``feed_file``)."""
+    extra = ["feed_file"] if with_file else []
     return flagged.where(F.col("reject_reason").isNotNull()).select(
-        "ingest_seq", "trip_uuid", F.col("reject_reason").alias("reason")
+        "ingest_seq", "trip_uuid", F.col("reject_reason").alias("reason"), *extra
     )
 
 

@@ -92,7 +92,7 @@ def load_feed_job(
     kept = marked.where(F.col("_in_budget"))
     accepted = loading.accepted_rows(kept)
 
-    store.write_run("quarantine", loading.rejected_rows(kept), run_id)
+    store.write_run("quarantine", loading.rejected_rows(kept, with_file=True), run_id)
     write_new_members(store, existing, accepted, run_id)
 
     current = store.star()
@@ -223,7 +223,10 @@ def exact_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.rejected_rows(_flagged(spark, data_dir))
+    """Rows that cannot load, written to a quarantine table (with their feed file) and read back."""
+    path = os.path.join(new_work_dir(spark, "quarantine"), "quarantine")
+    loading.rejected_rows(_flagged(spark, data_dir), with_file=True).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("ingest_seq", "trip_uuid", "reason")
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +274,15 @@ def first_row_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips of the feed the stored fact table lacks (their first rows; the read-only tables are not written)."""
-    first = loading.first_row_per_trip(_accepted(spark, data_dir))
-    return loading.new_trips(first, read_star(spark, data_dir).fact_trips).select(*FIRST_ROW_COLUMNS)
+    """Appends the feed's trips that the stored fact table lacks, with resolved keys; returns their first rows.
+
+    The append goes to a warehouse layered on the stored star (which stays read-only),
+    with no error budget; a second run over the same store appends nothing.
+    """
+    store = _store_over(spark, data_dir, "append")
+    cleaned = cleaning.clean_segments(read_feed(spark, data_dir))
+    load_feed_job(store, cleaned, run_id="append", max_errors=None)
+    return store.read_run("trip_journal", "append").select(*FIRST_ROW_COLUMNS)
 
 
 def _store_over(spark: SparkSession, data_dir: str, job: str) -> StarStore:
