@@ -96,27 +96,52 @@ def exact_repeat_rows(df: DataFrame, key_cols=TRIP_FIELDS) -> DataFrame:
     )
 
 
+def parse_timestamps(df: DataFrame, cols=TIME_FIELDS) -> DataFrame:
+    """Parses the date-time columns into TIMESTAMP_NTZ; anything but a trimmed ISO value becomes NULL."""
+    return df.select(*[parse_wallclock(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def standardize_text(df: DataFrame, cols=LABEL_FIELDS, missing_label: str = "Nan") -> DataFrame:
+    """Strips and title-cases the label columns; a missing label becomes ``missing_label``."""
+    return df.select(*[clean_label(c, missing_label).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def fill_missing_measures(df: DataFrame, cols=MEASURE_FIELDS) -> DataFrame:
+    """Sets missing measure texts to ``0``."""
+    return df.select(*[F.coalesce(F.col(c), F.lit("0")).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def coerce_measures(df: DataFrame, cols=MEASURE_FIELDS) -> DataFrame:
+    """Parses measure texts as numbers; anything but a plain decimal becomes NULL (and is not refilled)."""
+    return df.select(*[parse_decimal(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def parse_cutoff_flag(df: DataFrame) -> DataFrame:
+    """Parses ``is_cutoff`` spellings into BOOLEAN; unknown spellings become NULL."""
+    return df.withColumn("is_cutoff", parse_flag("is_cutoff"))
+
+
+def add_time_deviation(df: DataFrame) -> DataFrame:
+    """``time_deviation = actual_time - osrm_time``, NULL when either is NULL."""
+    return df.withColumn("time_deviation", F.col("actual_time") - F.col("osrm_time"))
+
+
 def standardize_fields(df: DataFrame, missing_label: str = "Nan") -> DataFrame:
     """Types the trip fields and derives ``time_deviation``.
 
     Time fields become TIMESTAMP_NTZ (NULL unless ISO); labels are stripped and
     title-cased with ``missing_label`` for missing values; measures are filled with
     0 when missing, then parsed (junk stays NULL); ``is_cutoff`` becomes BOOLEAN.
+    The steps are projections, which Spark merges into one.
     """
-    exprs = []
-    for c in df.columns:
-        if c in TIME_FIELDS:
-            exprs.append(parse_wallclock(c).alias(c))
-        elif c in LABEL_FIELDS:
-            exprs.append(clean_label(c, missing_label).alias(c))
-        elif c in MEASURE_FIELDS:
-            exprs.append(parse_decimal(F.coalesce(F.col(c), F.lit("0"))).alias(c))
-        elif c == "is_cutoff":
-            exprs.append(parse_flag(c).alias(c))
-        else:
-            exprs.append(F.col(c))
-    typed = df.select(*exprs)
-    return typed.withColumn("time_deviation", F.col("actual_time") - F.col("osrm_time"))
+    return (
+        df.transform(parse_timestamps)
+        .transform(standardize_text, missing_label=missing_label)
+        .transform(fill_missing_measures)
+        .transform(coerce_measures)
+        .transform(parse_cutoff_flag)
+        .transform(add_time_deviation)
+    )
 
 
 def order_clean_columns(df: DataFrame) -> DataFrame:

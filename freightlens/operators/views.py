@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import ratio
@@ -64,15 +64,25 @@ def trip_view(star: Star) -> DataFrame:
         .join(dates, "date_id", "inner")
         .join(vehicles, "vehicle_id", "inner")
     )
-    derived = joined.select(
-        *[c for c in TRIP_VIEW_COLUMNS if c not in ("route", "efficiency_ratio", "distance_efficiency")],
-        route_label().alias("route"),
-        ratio("osrm_time", "actual_time").alias("efficiency_ratio"),
-        ratio("osrm_distance", "actual_distance_to_destination").alias("distance_efficiency"),
-    )
+    derived = joined.transform(add_route_label).transform(add_efficiency_ratio).transform(add_distance_efficiency)
     return derived.select(*TRIP_VIEW_COLUMNS)
 
 
+def add_route_label(view: DataFrame) -> DataFrame:
+    """``route``: source name, an arrow, destination name; NULL when either name is NULL."""
+    return view.withColumn("route", route_label())
+
+
+def add_efficiency_ratio(view: DataFrame) -> DataFrame:
+    """``efficiency_ratio`` = predicted / actual time; NULL when the actual time is 0 or missing."""
+    return view.withColumn("efficiency_ratio", ratio("osrm_time", "actual_time"))
+
+
+def add_distance_efficiency(view: DataFrame) -> DataFrame:
+    """``distance_efficiency`` = predicted / actual distance; NULL when the actual distance is 0 or missing."""
+    return view.withColumn("distance_efficiency", ratio("osrm_distance", "actual_distance_to_destination"))
+
+
 def filter_trips(
     view: DataFrame,
     start_date: dt.date | str | None = None,
@@ -84,11 +94,21 @@ def filter_trips(
     """The dashboard filters: an inclusive date range (only when both ends are given) and
     exact-text equality on route type, source name and destination name (each only when given).
     """
+    return filter_attributes(filter_date_range(view, start_date, end_date), route_type, source_name, dest_name)
+
+
+def filter_date_range(view: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Trips with ``start_date <= full_date <= end_date``; no filter unless both ends are given."""
+    if start_date is None or end_date is None:
+        return view
+    return view.where(F.col("full_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
+
+
+def filter_attributes(
+    view: DataFrame, route_type: str | None = None, source_name: str | None = None, dest_name: str | None = None
+) -> DataFrame:
+    """Exact-text equality on route type, source name and destination name, each only when given."""
     out = view
-    if start_date is not None and end_date is not None:
-        out = out.where(
-            F.col("full_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date"))
-        )
     for column, value in (("route_type", route_type), ("source_name", source_name), ("dest_name", dest_name)):
         if value is not None:
             out = out.where(F.col(column) == F.lit(value))
@@ -161,8 +181,6 @@ def filter_options(view: DataFrame, fields=("route_type", "source_name", "dest_n
     The values are made distinct per field before ranking, so each ranking task holds
     one field's distinct values, not its rows.
     """
-    from pyspark.sql import Window
-
     stacked = view.select(
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
