@@ -200,3 +200,11 @@ def test_exact_quartiles_through_the_sketch_bracket(spark, sf001, accuracy):
             lo, hi = values[int(pos)], values[min(int(pos) + 1, n - 1)]
             want = lo + (pos - int(pos)) * (hi - lo)
             assert got[measure][column] == pytest.approx(want, rel=1e-12, abs=1e-9)
+
+
+def test_error_budget_keeps_a_bounded_number_of_rows_per_task(spark, sf001):
+    flagged = loading.with_reject_reason(cleaning.clean_segments(read_feed(spark, sf001)))
+    single = _plan(loading.error_budget_cuts(flagged.withColumn("g", F.lit(1)), ["g"], 100))
+    per_file = _plan(loading.error_budget_cuts(flagged, ["feed_file"], 100))
+    assert "TakeOrderedAndProject(limit=101" in single or "WindowGroupLimit" in single
+    assert "WindowGroupLimit" in per_file and "Partial" in per_file
