@@ -32,7 +32,12 @@ def build_session(master: str | None = None, app_name: str = "freightlens", conf
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: the session's checkpoint folder, else its table warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except (AttributeError, NotImplementedError):
+            root = None
     return root or spark.conf.get("spark.sql.warehouse.dir")
 
 

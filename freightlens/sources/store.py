@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -59,6 +60,16 @@ STORE_SCHEMAS = {
 }
 
 RUN_COLUMN = "run"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
 _INIT_RUN = "0-init"
 
 
@@ -74,22 +85,20 @@ class StarStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _ensure(self, name: str) -> None:
-        """Creates the table with an empty first run, so it can be read before anything is loaded."""
-        if name in self._ready:
-            return
+    def ensure(self, name: str) -> None:
+        """Creates the table folder with an empty first run, for readers (such as streams) that need it."""
         init_path = os.path.join(self.path(name), f"{RUN_COLUMN}={_INIT_RUN}")
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(init_path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        if not table_exists(self.spark, init_path):
             self.spark.createDataFrame([], STORE_SCHEMAS[name]).write.mode("overwrite").parquet(init_path)
         self._ready.add(name)
 
     def read_runs(self, name: str) -> DataFrame:
-        """Rows this store wrote to the table, with the ``run`` that wrote each."""
-        self._ensure(name)
+        """Rows this store wrote to the table, with the ``run`` that wrote each; empty before the first write."""
         schema = StructType(STORE_SCHEMAS[name].fields + [StructField(RUN_COLUMN, StringType())])
+        if name not in self._ready:
+            if not table_exists(self.spark, self.path(name)):
+                return self.spark.createDataFrame([], schema)
+            self._ready.add(name)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def read(self, name: str, exclude_run: str | None = None) -> DataFrame:
@@ -108,10 +117,10 @@ class StarStore:
 
     def write_run(self, name: str, df: DataFrame, run_id: str) -> None:
         """Writes ``df`` as run ``run_id`` of the table, replacing what an earlier attempt of that run wrote."""
-        self._ensure(name)
         cols = STORE_SCHEMAS[name].fieldNames()
         target = os.path.join(self.path(name), f"{RUN_COLUMN}={run_id}")
         df.select(*cols).write.mode("overwrite").parquet(target)
+        self._ready.add(name)
 
     def star(self, exclude_run: str | None = None) -> Star:
         return Star(**{name: self.read(name, exclude_run) for name in STAR_SCHEMAS})

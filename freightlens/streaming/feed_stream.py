@@ -31,7 +31,7 @@ from freightlens.operators import cleaning
 from freightlens.operators.views import Star
 from freightlens.plans.etl import load_feed_job
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, RAW_FEED_SCHEMA, TRIP_FIELDS
-from freightlens.sources.store import JOURNAL_SCHEMA, RUN_COLUMN, StarStore
+from freightlens.sources.store import JOURNAL_SCHEMA, RUN_COLUMN, StarStore, table_exists
 
 BATCH_COLUMN = "batch"
 
@@ -118,9 +118,7 @@ class StreamingLoader(StreamingCleaner):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return table_exists(spark, path)
 
 
 def run_clean_stream(stream: DataFrame, staging_path: str, marks_path: str, checkpoint: str, once: bool = True):
@@ -149,7 +147,7 @@ def run_load_stream(stream: DataFrame, store: StarStore, checkpoint: str, once:
 
 def journal_stream(spark: SparkSession, store: StarStore) -> DataFrame:
     """The trips the loading stream appends, as a stream (one row per trip, once)."""
-    store.read_runs("trip_journal")
+    store.ensure("trip_journal")
     schema = StructType(JOURNAL_SCHEMA.fields + [StructField(RUN_COLUMN, StringType())])
     return spark.readStream.schema(schema).parquet(store.path("trip_journal"))
 

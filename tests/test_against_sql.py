@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query whose result SQL can state returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def _query(name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_its_sql(spark, name, scale):
     data_dir = os.path.join(data_root(), scale)
     want = duck_over(data_dir).execute(sql.render(name)).fetchall()
     got = [tuple(r) for r in _query(name)(spark, data_dir).collect()]
