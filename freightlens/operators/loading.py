@@ -371,8 +371,15 @@ def first_row_per_trip(
 
 
 def new_trips(first_rows: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """First rows of trips the fact table does not hold yet (exact ``trip_uuid`` match)."""
-    return first_rows.join(stored_facts.select("trip_uuid"), "trip_uuid", "left_anti")
+    """First rows of trips the fact table does not hold yet (exact ``trip_uuid`` match).
+
+    The stored ids are first narrowed to the incoming ones with a semi-join, whose
+    build side is the incoming ids: a small batch is broadcast and the fact table
+    is only scanned, never shuffled. The anti-join then runs against those hits.
+    """
+    incoming = first_rows.select("trip_uuid")
+    stored_hits = stored_facts.select("trip_uuid").join(incoming, "trip_uuid", "left_semi")
+    return first_rows.join(stored_hits, "trip_uuid", "left_anti")
 
 
 def project_fact(keyed_first_rows: DataFrame) -> DataFrame:

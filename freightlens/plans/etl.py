@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import count_true
 from freightlens.operators import cleaning, feed_audit, loading
-from freightlens.operators import reports
+from freightlens.operators import reports, views
 from freightlens.operators.views import Star
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
 from freightlens.session import new_work_dir
@@ -360,3 +360,15 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source centre's share of segments and trips."""
     return feed_audit.hub_load_share(loading.accepted_rows(_flagged(spark, data_dir)))
+
+
+def feed_to_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow: clean the feed, load it (budget 100) over the stored star, then the ten busiest routes.
+
+    Trips appended by the load are joined to their new dimension members, so the
+    report covers stored and newly loaded trips alike.
+    """
+    store = _store_over(spark, data_dir, "flow")
+    staged = clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"))
+    load_feed_job(store, staged, run_id="flow", max_errors=100, materialize=False)
+    return reports.top_routes_by_volume(views.trip_view(store.star()), k=10)

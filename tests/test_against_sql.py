@@ -28,6 +28,7 @@ ORDERED = {
     "feed_to_route_performance",
     "centre_name_variants",
     "hub_load_share",
+    "feed_to_busiest_routes",
 }
 
 BATCH_QUERIES = [n for n in sql.available() if hasattr(etl, n) or hasattr(dashboard, n)]

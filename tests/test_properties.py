@@ -208,3 +208,30 @@ def test_error_budget_keeps_a_bounded_number_of_rows_per_task(spark, sf001):
     per_file = _plan(loading.error_budget_cuts(flagged, ["feed_file"], 100))
     assert "TakeOrderedAndProject(limit=101" in single or "WindowGroupLimit" in single
     assert "WindowGroupLimit" in per_file and "Partial" in per_file
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    def rows(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            first = sorted(map(tuple, etl.first_row_per_trip(spark, sf001).collect()), key=str)
+            cleaned = sorted(map(tuple, etl.exact_repeat_rows(spark, sf001).collect()), key=str)
+            scores = sorted(map(tuple, dashboard.route_scorecard(spark, sf001).collect()), key=str)
+            return first, cleaned, scores
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    a, b = rows(3), rows(17)
+    assert a[0] == b[0] and a[1] == b[1]
+    assert len(a[2]) == len(b[2])
+    for x, y in zip(a[2], b[2]):
+        assert x[0] == y[0] and x[1] == y[1] and x[5:] == y[5:]
+        assert all(pytest.approx(u, rel=1e-9) == v for u, v in zip(x[2:5], y[2:5]) if u is not None)
+
+
+def test_without_a_budget_every_row_is_counted_once(spark, sf0001):
+    store = StarStore(spark, _fresh_dir("nobudget"), base=read_star(spark, sf0001))
+    cleaned = cleaning.clean_segments(read_feed(spark, sf0001))
+    r = etl.load_feed_job(store, cleaned, "all", max_errors=None).collect()[0]
+    assert r["rows_read"] == r["inserted"] + r["skipped"] + r["errors"]
+    assert r["errors"] == loading.rejected_rows(loading.with_reject_reason(cleaned)).count()
