@@ -21,12 +21,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robins a scan that yields fewer partitions than the session runs tasks at once.
+
+    Cleaning is per-row CPU work done right after the scan; a small table stored in
+    a few row groups would otherwise run it on a few cores. Scans of large tables
+    already have more splits than task slots and are left as they are.
+    """
+    try:
+        scanned = df.rdd.getNumPartitions()
+        slots = df.sparkSession.sparkContext.defaultParallelism
+    except (AttributeError, NotImplementedError):
+        return df
+    return df.repartition(slots) if scanned < slots else df
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw segment feed: arrival columns plus the trip fields as text."""
     df = read_table(spark, data_dir, FEED_TABLE)
     cols = [c for c in RAW_FEED_SCHEMA.fieldNames() if c in df.columns]
     extra = [c for c in df.columns if c not in cols]
-    return df.select(*cols, *extra)
+    return spread_small_scan(df.select(*cols, *extra))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
