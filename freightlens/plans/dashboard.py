@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -222,24 +223,30 @@ def dashboard_reports(star: Star, filters: DashboardFilters, trips: DataFrame, v
     }
 
 
-def refresh_dashboard(star: Star, filters: DashboardFilters, out_dir: str) -> DataFrame:
+def refresh_dashboard(star: Star, filters: DashboardFilters, out_dir: str, parallel_reports: int = 8) -> DataFrame:
     """Recomputes every dashboard table for the filters and writes each under ``out_dir``.
 
     The trip view and its filtered rows are persisted for the duration of the
-    refresh, since two dozen reports read them. Returns one row per report with its
-    row count and location.
+    refresh, since two dozen reports read them. The reports are independent, so up
+    to ``parallel_reports`` of them are submitted at once and Spark runs their jobs
+    side by side. Returns one row per report with its row count and location.
     """
     spark = star.fact_trips.sparkSession
     view = views.trip_view(star).persist(StorageLevel.MEMORY_AND_DISK)
     trips = views.filter_trips(
         view, filters.start_date, filters.end_date, filters.route_type, filters.source_name, filters.dest_name
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    index = []
+    def write(item):
+        name, df = item
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
     try:
-        for name, df in dashboard_reports(star, filters, trips, view).items():
-            path = os.path.join(out_dir, name)
-            df.write.mode("overwrite").parquet(path)
-            index.append((name, spark.read.parquet(path).count(), path))
+        # Fill the caches once before the reports that share them start side by side.
+        trips.count()
+        with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+            index = list(pool.map(write, dashboard_reports(star, filters, trips, view).items()))
     finally:
         trips.unpersist()
         view.unpersist()
