@@ -235,3 +235,21 @@ def test_without_a_budget_every_row_is_counted_once(spark, sf0001):
     r = etl.load_feed_job(store, cleaned, "all", max_errors=None).collect()[0]
     assert r["rows_read"] == r["inserted"] + r["skipped"] + r["errors"]
     assert r["errors"] == loading.rejected_rows(loading.with_reject_reason(cleaned)).count()
+
+
+def test_streaming_load_restart_neither_loses_nor_repeats_trips(spark, sf0001):
+    work = _fresh_dir("stream-load-restart")
+    landing = os.path.join(work, "landing")
+    feed = read_feed(spark, sf0001)
+    files = [r[0] for r in feed.groupBy("feed_file").agg(F.min("received_at").alias("t")).orderBy("t", "feed_file").collect()]
+    third = len(files) // 3
+    store = StarStore(spark, os.path.join(work, "warehouse"), base=read_star(spark, sf0001))
+    feed.where(F.col("feed_file").isin(*files[:third])).coalesce(1).write.parquet(os.path.join(landing, "drop-0"))
+    early = feed_stream.load_feed_stream(spark, landing, store).count()
+    feed.where(F.col("feed_file").isin(*files[third:])).coalesce(1).write.parquet(os.path.join(landing, "drop-1"))
+    appended = feed_stream.load_feed_stream(spark, landing, store)
+    want = sorted(map(tuple, etl.append_new_trips(spark, sf0001).collect()), key=str)
+    got = sorted(map(tuple, appended.collect()), key=str)
+    assert 0 < early < len(got) and got == want
+    facts = store.read("fact_trips")
+    assert facts.count() == facts.select("trip_uuid").distinct().count()
