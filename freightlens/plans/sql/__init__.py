@@ -1,8 +1,9 @@
 """DuckDB SQL stating what each query returns, used to test the Spark jobs.
 
 Each ``<query>.sql`` file is one statement over the tables (registered as views
-under their names). Shared fragments live in ``_<fragment>.sql`` files and are
-pulled in with ``{{fragment}}`` markers.
+under their names). ``<query>.members.sql`` states the result of a query whose
+surrogate ids are arbitrary, without the ids. Shared fragments live in
+``_<fragment>.sql`` files and are pulled in with ``{{fragment}}`` markers.
 """
 
 from __future__ import annotations
@@ -30,5 +31,10 @@ def render(query: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
+    """Names of the queries that have SQL for their whole result."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_") and "." not in p.stem)
+
+
+def members(query: str) -> str:
+    """SQL for the id-free content of ``query`` (a query whose ids are arbitrary), markers expanded."""
+    return render(f"{query}.members")
