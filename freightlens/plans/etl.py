@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import count_true
-from freightlens.operators import cleaning, feed_audit, loading
-from freightlens.operators import reports, views
+from freightlens.operators import cleaning, feed_audit, loading, reports, views
 from freightlens.operators.views import Star
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
 from freightlens.session import new_work_dir

@@ -253,3 +253,12 @@ def test_streaming_load_restart_neither_loses_nor_repeats_trips(spark, sf0001):
     assert 0 < early < len(got) and got == want
     facts = store.read("fact_trips")
     assert facts.count() == facts.select("trip_uuid").distinct().count()
+
+
+def test_route_report_through_a_fresh_star_equals_the_direct_one(spark, sf001):
+    direct = sorted(map(tuple, etl.feed_to_route_performance(spark, sf001).collect()), key=str)
+    via_star = sorted(map(tuple, etl.feed_route_performance_via_star(spark, sf001).collect()), key=str)
+    assert len(direct) == len(via_star) > 0
+    for a, b in zip(direct, via_star):
+        assert a[:3] == b[:3] and a[6] == b[6]
+        assert all(x == pytest.approx(y, rel=1e-12) for x, y in zip(a[3:6], b[3:6]) if x is not None)
