@@ -17,7 +17,7 @@ from freightlens.operators import cleaning, feed_audit, loading, reports, views
 from freightlens.operators.views import Star
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
 from freightlens.session import new_work_dir
-from freightlens.sources.files import replace_staging_table, write_clean_csv
+from freightlens.sources.files import read_clean_csv, replace_staging_table, write_clean_csv
 from freightlens.sources.store import StarStore
 from freightlens.sources.tables import read_feed, read_star
 
@@ -288,19 +288,25 @@ def _store_over(spark: SparkSession, data_dir: str, job: str) -> StarStore:
     return StarStore(spark, new_work_dir(spark, job), base=read_star(spark, data_dir))
 
 
+def _full_load(spark: SparkSession, data_dir: str) -> tuple[StarStore, DataFrame]:
+    """Cleans the feed (staging table and cleaned CSV), then loads the cleaned CSV, read back
+    with its fixed schema, into a warehouse over the stored star with an error budget of 100."""
+    store = _store_over(spark, data_dir, "load")
+    csv_path = os.path.join(store.root, "cleaned_csv")
+    clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"), csv_path)
+    report = load_feed_job(store, read_clean_csv(spark, csv_path), run_id="full-load", max_errors=100)
+    return store, report
+
+
 def load_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the feed, then loads it (budget 100) into a warehouse over the stored star; the report row."""
-    store = _store_over(spark, data_dir, "load")
-    staged = clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"))
-    report = load_feed_job(store, staged, run_id="full-load", max_errors=100, materialize=False)
+    _, report = _full_load(spark, data_dir)
     return report.select("rows_read", "inserted", "errors", "skipped", "processed")
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the four star tables after a full load (budget 100) over the stored star."""
-    store = _store_over(spark, data_dir, "load")
-    staged = clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"))
-    load_feed_job(store, staged, run_id="full-load", max_errors=100, materialize=False)
+    store, _ = _full_load(spark, data_dir)
     return loading.table_row_counts(store.star().tables())
 
 
