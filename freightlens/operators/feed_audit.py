@@ -73,3 +73,16 @@ def hub_load_share(accepted: DataFrame) -> DataFrame:
         "trip_count",
         (F.col("trip_count") * F.lit(100.0) / F.sum("trip_count").over(everything)).alias("trip_share_pct"),
     ).orderBy(F.desc("segment_count"), "source_center")
+
+
+def quarantine_by_file(flagged: DataFrame) -> DataFrame:
+    """Rejected rows per feed file and reason, with the first rejected ``ingest_seq``.
+
+    Shows which delivery brought the rejects that use up a load's error budget.
+    """
+    return (
+        flagged.where(F.col("reject_reason").isNotNull())
+        .groupBy("feed_file", F.col("reject_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("row_count"), F.min("ingest_seq").alias("first_ingest_seq"))
+        .orderBy("first_ingest_seq", "reason")
+    )

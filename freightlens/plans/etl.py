@@ -362,6 +362,11 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.feed_arrival_lag(cleaning.clean_segments(read_feed(spark, data_dir)))
 
 
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per feed file and reason."""
+    return feed_audit.quarantine_by_file(_flagged(spark, data_dir))
+
+
 def hub_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source centre's share of segments and trips."""
     return feed_audit.hub_load_share(loading.accepted_rows(_flagged(spark, data_dir)))

@@ -33,6 +33,7 @@ ORDERED = {
     "centre_name_variants",
     "hub_load_share",
     "feed_to_busiest_routes",
+    "quarantine_by_file",
 }
 
 BATCH_QUERIES = [n for n in sql.available() if hasattr(etl, n) or hasattr(dashboard, n)]
