@@ -262,3 +262,14 @@ def test_route_report_through_a_fresh_star_equals_the_direct_one(spark, sf001):
     for a, b in zip(direct, via_star):
         assert a[:3] == b[:3] and a[6] == b[6]
         assert all(x == pytest.approx(y, rel=1e-12) for x, y in zip(a[3:6], b[3:6]) if x is not None)
+
+
+def test_dashboard_refreshes_on_a_timer(spark, sf0001):
+    out = _fresh_dir("refresh")
+    filters = dashboard.DashboardFilters(route_type="Ftl", threshold=45)
+    dashboard.refresh_every(lambda: read_star(spark, sf0001), filters, out, interval_seconds=0, refreshes=2)
+    done = sorted(os.listdir(out))
+    assert done == ["refresh-000000", "refresh-000001"]
+    kpis = spark.read.parquet(os.path.join(out, "refresh-000001", "trip_kpis")).collect()
+    view = views.filter_trips(dashboard.trip_view(spark, sf0001), route_type="Ftl")
+    assert kpis[0]["total_trips"] == view.count()
