@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast choice,
 # partition coalescing, skew-join splitting) and wall-clock times in UTC.
@@ -31,16 +31,28 @@ def build_session(master: str | None = None, app_name: str = "freightlens", conf
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output: the session's checkpoint folder, else its table warehouse folder."""
+    """The folder that driver and executors share, named by ``spark.checkpoint.dir``.
+
+    Tables written between steps must be readable from every machine, so there is no
+    machine-local fallback: an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except (AttributeError, NotImplementedError):
-            root = None
-    return root or spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "freightlens", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh table in the shared folder and read back.
+
+    Later steps start from the files, so they neither repeat the work before them nor
+    depend on the executors that did it.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
