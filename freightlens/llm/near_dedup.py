@@ -22,7 +22,7 @@ import hashlib
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.llm.components import component_labels
@@ -141,14 +141,19 @@ def _candidates(samples: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: its id, its ``class_id``, and whether it is the one that ``stays``.
+    """One row per input row: its id, its ``class_id``, whether it ``stays``, and its ``row_key``.
 
-    The class id is the smallest id of the class. Exactly one row of each class stays.
+    The class id is the smallest id of the class. Exactly one row of each class stays. The key
+    is a hash of id and text.
     """
     make = F.udf(sketch, _SKETCH, useArrow=False)
     texts = written(
-        docs.select(F.col(id_column).alias("id"), make(F.col(text_column)).alias("sketch"))
-        .select("id", "sketch.*")
+        docs.select(
+            F.col(id_column).alias("id"),
+            F.xxhash64(id_column, text_column).alias("row_key"),
+            make(F.col(text_column)).alias("sketch"),
+        )
+        .select("id", "row_key", "sketch.*")
         .withColumn("row", F.monotonically_increasing_id()),
         "text-sketches",
     )
@@ -171,12 +176,22 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     heads = labelled.groupBy("label").agg(F.min(F.struct("no_id", "id", "row")).alias("head"))
     classes = written(labelled.join(heads, "label").select("digest", "head.id", "head.row"), "text-classes")
     return (
-        texts.select(F.col("id").alias(id_column), "digest", F.col("row").alias("own_row"))
+        texts.select(F.col("id").alias(id_column), "row_key", "digest", F.col("row").alias("own_row"))
         .join(classes, "digest")
-        .select(id_column, F.col("id").alias("class_id"), (F.col("own_row") == F.col("row")).alias("stays"))
+        .select(id_column, F.col("id").alias("class_id"), (F.col("own_row") == F.col("row")).alias("stays"), "row_key")
     )
 
 
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each class, with all its columns."""
+    classes = near_duplicate_classes(docs, id_column, text_column)
+    stays = written(classes.where("stays").select("row_key"), "near-copies-kept")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("row_key"))
+    # Rows that repeat both id and text share a key; the first of them stays.
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return rows.join(stays, "row_key", "left_semi").withColumn("place", place).where("place = 1").select("doc.*")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of its near-duplicates."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("row_key")
