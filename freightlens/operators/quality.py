@@ -107,86 +107,74 @@ def _summary_rows(view: DataFrame, quartile_exprs: dict[str, list], rounded: boo
     return one_row.select(F.inline(F.array(*structs)))
 
 
-def exact_quartiles(
-    view: DataFrame, measures=SUMMARY_MEASURES, accuracy: int | None = None, full_bracket_limit: int = 1_000_000
-) -> DataFrame:
+def exact_quartiles(view: DataFrame, measures=SUMMARY_MEASURES, accuracy: int | None = None) -> DataFrame:
     """Exact quartiles (linear interpolation at position p * (count - 1)) of each measure.
 
-    No task holds a whole column. A quantile sketch first brackets each needed
-    rank between two values whose ranks are certainly below and above it; then one
-    aggregation counts the values under each bracket and groups the values inside
-    it, and a running count over each bracket's distinct values finds the value at
-    the rank. With sketch accuracy A the sketch holds O(A) entries and a bracket
-    about 4 * count / A values; A defaults to sqrt(count), at least 10,000. A
-    measure with at most ``full_bracket_limit`` values is bracketed by its minimum
-    and maximum, so its running count covers at most that many distinct values.
+    No task holds a whole column. A quantile sketch brackets each needed rank between two
+    values that are certainly below and above it. One pass then counts the values under every
+    bracket, and another groups the few values inside, where a running count finds the ranks.
+    With sketch accuracy A a bracket holds about 4 * count / A values; A defaults to
+    sqrt(count), at least 10,000. A bracket that misses its rank raises an error.
     Returns (measure, q25, q50, q75); quartiles are NULL for a measure with no values.
     """
-    values = view.select(
-        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures]))
-    ).where(F.col("x").isNotNull())
-    counts = {r["measure"]: r["n"] for r in values.groupBy("measure").agg(F.count(F.lit(1)).alias("n")).collect()}
-    large = [n for n in counts.values() if n > full_bracket_limit]
-    acc = accuracy or max(10000, int(math.isqrt(max(large, default=0))) + 1)
-    # Sketch ranks are within count / acc of the target; the extra 2 / count covers the
-    # difference between positions p * count and p * (count - 1).
-    delta = 2.0 / acc + (2.0 / min(large) if large else 0.0)
-    use_sketch = F.col("n") > F.lit(full_bracket_limit)
-
-    probes = []
-    for p in _QUARTILES:
-        probes += [max(0.0, p - delta), min(1.0, p + delta)]
-    sketch = values.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("lo_all"),
-        F.max("x").alias("hi_all"),
-        F.percentile_approx("x", F.array(*[F.lit(q) for q in probes]), acc).alias("probe"),
-    )
-    targets = sketch.select(
-        "measure",
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("quartile"),
-                        F.lit(p).alias("p"),
-                        F.when(use_sketch & F.lit(p - delta > 0), F.col("probe")[2 * i])
-                        .otherwise(F.col("lo_all"))
-                        .alias("lo"),
-                        F.when(use_sketch & F.lit(p + delta < 1), F.col("probe")[2 * i + 1])
-                        .otherwise(F.col("hi_all"))
-                        .alias("hi"),
-                    )
-                    for i, p in enumerate(_QUARTILES)
-                ]
-            )
-        ),
-    ).withColumn("pos", F.col("p") * (F.col("n") - 1))
-    # One row per measure and quartile; the bracket table is tiny, so it is broadcast.
-    tagged = values.join(F.broadcast(targets.select("measure", "quartile", "lo", "hi")), "measure")
-    below = tagged.groupBy("measure", "quartile").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
-    inside = (
-        tagged.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-        .groupBy("measure", "quartile", "x")
-        .agg(F.count(F.lit(1)).alias("c"))
+    spark = view.sparkSession
+    x = {m: F.col(m).cast("double") for m in measures}
+    counts = view.agg(*[F.count(x[m]).alias(m) for m in measures]).first().asDict()
+    filled = [m for m in measures if counts[m]]
+    if not filled:
+        empty = [F.lit(None).cast("double").alias(q) for q in ("q25", "q50", "q75")]
+        return spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in measures])).alias("measure"), *empty)
+
+    acc = {m: accuracy or max(10_000, math.isqrt(counts[m]) + 1) for m in filled}
+    # The sketch is off by at most count / acc ranks; the rest covers p * count against p * (count - 1).
+    slack = {m: 2.0 / acc[m] + 2.0 / counts[m] for m in filled}
+    bounds = []
+    for m in filled:
+        probes = [F.lit(min(1.0, max(0.0, p + side))) for p in _QUARTILES for side in (-slack[m], slack[m])]
+        ends = F.array(F.min(x[m]), F.max(x[m]))
+        bounds.append(F.concat(F.percentile_approx(x[m], F.array(*probes), acc[m]), ends).alias(m))
+    found = view.agg(*bounds).first().asDict()
+    brackets = []
+    for m in filled:
+        lowest, highest = found[m][-2:]
+        for i, p in enumerate(_QUARTILES):
+            low = found[m][2 * i] if p > slack[m] else lowest
+            high = found[m][2 * i + 1] if p + slack[m] < 1 else highest
+            brackets.append((m, i, p * (counts[m] - 1), low, high))
+    below = view.agg(*[F.count_if(x[m] < F.lit(low)).alias(f"b{k}") for k, (m, _, _, low, _) in enumerate(brackets)]).first()
+    inside = [
+        F.when(x[m].between(low, high), F.struct(F.lit(k).alias("bracket"), x[m].alias("x")))
+        for k, (m, _, _, low, high) in enumerate(brackets)
+    ]
+    values = view.select(F.inline(F.filter(F.array(*inside), lambda v: v.isNotNull()))).groupBy("bracket", "x").count()
+    targets = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.lit(i).alias("quartile"), F.lit(pos).alias("pos"), F.lit(below[k]).alias("below"))
+            for k, (m, i, pos, _, _) in enumerate(brackets)
+        ]
     )
-    w = Window.partitionBy("measure", "quartile").orderBy("x")
+    upto = Window.partitionBy("bracket").orderBy("x")
     ranked = (
-        inside.join(below, ["measure", "quartile"])
-        .join(targets.select("measure", "quartile", "pos"), ["measure", "quartile"])
-        .withColumn("last", F.col("below") + F.sum("c").over(w) - 1)
-        .withColumn("first", F.col("last") - F.col("c") + 1)
+        values.withColumn("upto", F.sum("count").over(upto))
+        .withColumn("target", targets[F.col("bracket")])
+        .select("target.*", "x", "count", (F.col("target.below") + F.col("upto") - 1).alias("last"))
+        .withColumn("first", F.col("last") - F.col("count") + 1)
     )
-    k_lo, k_hi = F.floor(F.col("pos")), F.ceil(F.col("pos"))
+
+    def value_at(rank):
+        return F.min(F.when((F.col("first") <= rank) & (F.col("last") >= rank), F.col("x")))
+
     picked = ranked.groupBy("measure", "quartile", "pos").agg(
-        F.min(F.when((F.col("first") <= k_lo) & (F.col("last") >= k_lo), F.col("x"))).alias("v_lo"),
-        F.min(F.when((F.col("first") <= k_hi) & (F.col("last") >= k_hi), F.col("x"))).alias("v_hi"),
+        value_at(F.floor("pos")).alias("v_lo"), value_at(F.ceil("pos")).alias("v_hi")
     )
-    value = F.col("v_lo") + (F.col("pos") - F.floor(F.col("pos"))) * (F.col("v_hi") - F.col("v_lo"))
-    per_quartile = picked.select("measure", "quartile", value.alias("q"))
-    return per_quartile.groupBy("measure").pivot("quartile", [0, 1, 2]).agg(F.first("q")).select(
-        "measure", F.col("0").alias("q25"), F.col("1").alias("q50"), F.col("2").alias("q75")
+    value = F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))
+    checked = F.coalesce(value, F.raise_error(F.lit("a quartile lies outside its bracket")).cast("double"))
+    return (
+        picked.select("measure", "quartile", checked.alias("q"))
+        .groupBy("measure")
+        .pivot("quartile", [0, 1, 2])
+        .agg(F.first("q"))
+        .select("measure", F.col("0").alias("q25"), F.col("1").alias("q50"), F.col("2").alias("q75"))
     )
 
 

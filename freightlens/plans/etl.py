@@ -7,6 +7,8 @@ Each ``*_job`` takes DataFrames and output locations; the functions taking
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,8 +65,7 @@ def load_feed_job(
 
     The cleaned rows, marked with their reject reason and budget, are written once
     so the later steps do not recompute them; pass ``materialize=False`` when
-    ``cleaned`` already reads a written table. The file positions and budget cuts
-    have one row per feed file, so they are broadcast.
+    ``cleaned`` already reads a written table.
     """
     spark = cleaned.sparkSession
     existing = store.star(exclude_run=run_id)
@@ -74,14 +75,14 @@ def load_feed_job(
         positions = files.select(
             "feed_file", F.row_number().over(Window.orderBy("_received", "feed_file")).alias("_file_pos")
         )
-        flagged = flagged.join(F.broadcast(positions), "feed_file", "inner")
+        flagged = flagged.join(positions, "feed_file", "inner")
     else:
         flagged = flagged.withColumn("_file_pos", F.lit(1))
     if max_errors is None:
         marked = flagged.withColumn("_in_budget", F.lit(True))
     else:
         cuts = loading.error_budget_cuts(flagged, ["_file_pos"], max_errors)
-        marked = flagged.join(F.broadcast(cuts), "_file_pos", "left").withColumn(
+        marked = flagged.join(cuts, "_file_pos", "left").withColumn(
             "_in_budget", F.col("budget_cut").isNull() | (F.col("ingest_seq") <= F.col("budget_cut"))
         )
     if materialize:
@@ -94,7 +95,7 @@ def load_feed_job(
     store.write_run("quarantine", loading.rejected_rows(kept, with_file=True), run_id)
     write_new_members(store, existing, accepted, run_id)
 
-    current = store.star()
+    current = store.star_during(run_id)
     first = loading.first_row_per_trip(accepted, order_cols=("_file_pos", "ingest_seq"), extra_cols=("feed_file",))
     appended = loading.new_trips(first, existing.fact_trips)
     keyed = loading.keyed_first_rows(appended, current.dim_date, current.dim_location, current.dim_vehicles)
@@ -165,17 +166,18 @@ def incremental_load_job(
     its own error budget into the star as the earlier files left it. Files whose
     report row is stored are done and skipped; the rest are loaded in runs of
     ``files_per_run`` files (all of them by default), each run committed before
-    the next. A run's id is the position of its first file, so a restart after a
-    crash redoes the unfinished run in place. Returns one report row per feed file.
+    the next. A run is named after the files it loads, so a later call never writes
+    over a finished run, and readers see finished runs only: what a stopped run left
+    behind stays out of sight, and its files are loaded again. Returns one report row per feed file.
     """
     files = raw.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
-    ordered = [r["feed_file"] for r in files.orderBy("received_at", "feed_file").collect()]
     done = store.completed_files()
+    ordered = [r["feed_file"] for r in files.orderBy("received_at", "feed_file").collect()]
     pending = [f for f in ordered if f not in done]
     size = files_per_run or max(len(pending), 1)
     for start in range(0, len(pending), size):
         batch = pending[start : start + size]
-        run_id = f"files-{ordered.index(batch[0]):08d}"
+        run_id = f"files-{hashlib.sha256(json.dumps(batch).encode()).hexdigest()[:16]}"
         rows = raw if len(batch) == len(ordered) else raw.where(F.col("feed_file").isin(*batch))
         cleaned = cleaning.clean_segments(rows, dedupe_keys=TRIP_FIELDS + ("feed_file",))
         load_feed_job(store, cleaned, run_id, max_errors, per_file=True)
@@ -373,12 +375,12 @@ def hub_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow: clean the feed, load it (budget 100) over the stored star, then the ten busiest routes.
+    """The whole flow: clean the feed, load all of it over the stored star, then the ten busiest routes.
 
     Trips appended by the load are joined to their new dimension members, so the
     report covers stored and newly loaded trips alike.
     """
     store = _store_over(spark, data_dir, "flow")
     staged = clean_feed_job(read_feed(spark, data_dir), os.path.join(store.root, "staging"))
-    load_feed_job(store, staged, run_id="flow", max_errors=100, materialize=False)
+    load_feed_job(store, staged, run_id="flow", max_errors=None, materialize=False)
     return reports.top_routes_by_volume(views.trip_view(store.star()), k=10)

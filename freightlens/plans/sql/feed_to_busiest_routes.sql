@@ -1,9 +1,5 @@
 WITH f AS ({{flagged_feed}}),
-cut AS (SELECT ingest_seq AS cut FROM f WHERE reason IS NOT NULL ORDER BY ingest_seq LIMIT 1 OFFSET 100),
-acc AS (
-  SELECT * FROM f
-  WHERE reason IS NULL AND (NOT EXISTS (SELECT 1 FROM cut) OR ingest_seq <= (SELECT max(cut) FROM cut))
-),
+acc AS (SELECT * FROM f WHERE reason IS NULL),
 firsts AS (
   SELECT trip_uuid, source_name || ' → ' || destination_name AS route, time_deviation, is_cutoff
   FROM acc

@@ -70,8 +70,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
     return True
 
-_INIT_RUN = "0-init"
-
 
 @dataclass
 class StarStore:
@@ -85,13 +83,6 @@ class StarStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def ensure(self, name: str) -> None:
-        """Creates the table folder with an empty first run, for readers (such as streams) that need it."""
-        init_path = os.path.join(self.path(name), f"{RUN_COLUMN}={_INIT_RUN}")
-        if not table_exists(self.spark, init_path):
-            self.spark.createDataFrame([], STORE_SCHEMAS[name]).write.mode("overwrite").parquet(init_path)
-        self._ready.add(name)
-
     def read_runs(self, name: str) -> DataFrame:
         """Rows this store wrote to the table, with the ``run`` that wrote each; empty before the first write."""
         schema = StructType(STORE_SCHEMAS[name].fields + [StructField(RUN_COLUMN, StringType())])
@@ -102,8 +93,14 @@ class StarStore:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def read(self, name: str, exclude_run: str | None = None) -> DataFrame:
-        """The whole table: stored base rows plus every run's rows (except ``exclude_run``)."""
+        """The whole table: stored base rows plus the rows of every finished run (except ``exclude_run``).
+
+        A run is finished once its report row is stored, so what a stopped load left behind is not seen.
+        """
         runs = self.read_runs(name)
+        if name != "load_runs":
+            finished = self.read_runs("load_runs").select(RUN_COLUMN).distinct()
+            runs = runs.join(finished, RUN_COLUMN, "left_semi")
         if exclude_run is not None:
             runs = runs.where(F.col(RUN_COLUMN) != F.lit(exclude_run))
         cols = STORE_SCHEMAS[name].fieldNames()
@@ -125,6 +122,11 @@ class StarStore:
     def star(self, exclude_run: str | None = None) -> Star:
         return Star(**{name: self.read(name, exclude_run) for name in STAR_SCHEMAS})
 
+    def star_during(self, run_id: str) -> Star:
+        """The star as run ``run_id`` sees it while it loads: all other finished runs and its own rows so far."""
+        before = self.star(exclude_run=run_id).tables()
+        return Star(**{name: df.unionByName(self.read_run(name, run_id)) for name, df in before.items()})
+
     def work_path(self, run_id: str, name: str) -> str:
         """Location for an intermediate table of run ``run_id``, written to cut lineage."""
         return os.path.join(self.root, "_work", run_id, name)
@@ -135,8 +137,3 @@ class StarStore:
             self.read_runs("load_runs").where(F.col("feed_file").isNotNull()).select("feed_file").distinct().collect()
         )
         return {r[0] for r in rows}
-
-    def completed_runs(self) -> set[str]:
-        """Runs whose report row is written, i.e. that finished."""
-        rows = self.read_runs("load_runs").select(RUN_COLUMN).distinct().collect()
-        return {r[0] for r in rows} - {_INIT_RUN}

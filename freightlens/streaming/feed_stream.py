@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: clean and load the feed as files arrive, and keep reports current.
+"""Structured Streaming jobs: clean and load the feed as files arrive.
 
 The feed is read with a file stream source. Each micro-batch is cleaned and
 loaded by the batch operators inside ``foreachBatch``:
@@ -6,16 +6,14 @@ loaded by the batch operators inside ``foreachBatch``:
 * Exact repeats are dropped by a stateful streaming aggregation keyed on the 23
   trip fields (the state store keeps each distinct row's first arrival), so a
   repeat arriving much later is still dropped and each micro-batch costs in
-  proportion to its own size.
+  proportion to its own size. Rows may arrive in any order.
 * Every write of batch ``N`` goes to its own ``batch=N`` / ``run=batch-N``
   folders with overwrite, and comparisons exclude batch ``N`` itself; a batch
   replayed after a restart therefore replaces its own output and never doubles it.
 * Loading uses the batch loader with no error budget (a stream has no end).
 
-Reports over the loaded trips are stateful streaming aggregations (state kept in
-the state store, one row per date or route) reading the appended-trips journal as
-a second stream; their totals are sums and counts, so they combine exactly with
-the same totals over the stored facts.
+Reports read the store like those of any other load, so they hold each trip once and
+include every micro-batch that has finished.
 """
 
 from __future__ import annotations
@@ -24,14 +22,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from freightlens.functions.expressions import count_true
 from freightlens.operators import cleaning
-from freightlens.operators.views import Star
 from freightlens.plans.etl import load_feed_job
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, RAW_FEED_SCHEMA, TRIP_FIELDS
-from freightlens.sources.store import JOURNAL_SCHEMA, RUN_COLUMN, StarStore, table_exists
+from freightlens.sources.store import StarStore
 
 BATCH_COLUMN = "batch"
 
@@ -53,53 +48,36 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Per distinct row of trip fields, its first arrival: a stateful streaming aggregation.
 
     The state store keeps one entry per distinct row, so a repeat arriving much later
-    still finds its original. Emitted in update mode: each micro-batch returns every
-    key it touched, with the row of the lowest ``ingest_seq`` seen so far.
+    still finds its original. Emitted in update mode: each micro-batch returns every key it
+    touched. ``_since`` and ``_seen`` are the times of the first and the latest micro-batch
+    that held the key, so they are equal exactly for keys that are new.
     """
     raw = cleaning.null_na_tokens(cleaning.normalize_column_names(stream))
     carried = [c for c in raw.columns if c not in TRIP_FIELDS and c != "ingest_seq"]
-    return raw.groupBy(*TRIP_FIELDS).agg(F.min(F.struct("ingest_seq", *carried)).alias("_first"))
+    return (
+        raw.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*TRIP_FIELDS)
+        .agg(
+            F.min(F.struct("ingest_seq", *carried)).alias("_first"),
+            F.min("_batch_time").alias("_since"),
+            F.max("_batch_time").alias("_seen"),
+        )
+    )
 
 
 class StreamingCleaner:
-    """Cleans the first arrivals of each micro-batch and appends them to the staging table.
+    """Cleans the rows that are new in each micro-batch and appends them to the staging table."""
 
-    A key touched by a repeat comes back in a later micro-batch with its original
-    row. Rows arrive in ``ingest_seq`` order, so a row is new exactly when its
-    ``ingest_seq`` is above the highest one staged by earlier micro-batches; that
-    mark is kept in a one-row-per-batch table next to the staging table.
-    """
-
-    def __init__(self, staging_path: str, marks_path: str):
+    def __init__(self, staging_path: str):
         self.staging_path = staging_path
-        self.marks_path = marks_path
-
-    def _high_water(self, spark: SparkSession, batch_id: int) -> int | None:
-        if not _exists(spark, self.marks_path):
-            return None
-        row = (
-            spark.read.parquet(self.marks_path)
-            .where(F.col(BATCH_COLUMN).cast("long") < F.lit(batch_id))
-            .agg(F.max("high_water"))
-            .collect()
-        )
-        return row[0][0]
 
     def clean_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Cleans the micro-batch's new rows; returns them as written to the staging table."""
-        spark = batch.sparkSession
-        rows = batch.select(*TRIP_FIELDS, "_first.*")
-        high = self._high_water(spark, batch_id)
-        if high is not None:
-            rows = rows.where(F.col("ingest_seq") > F.lit(high))
+        rows = batch.where("_since = _seen").select(*TRIP_FIELDS, "_first.*")
         cleaned = cleaning.order_clean_columns(cleaning.standardize_fields(rows))
         target = os.path.join(self.staging_path, f"{BATCH_COLUMN}={batch_id}")
         cleaned.write.mode("overwrite").parquet(target)
-        staged = spark.read.parquet(target)
-        staged.agg(F.max("ingest_seq").alias("high_water")).write.mode("overwrite").parquet(
-            os.path.join(self.marks_path, f"{BATCH_COLUMN}={batch_id}")
-        )
-        return staged
+        return batch.sparkSession.read.parquet(target)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.clean_batch(batch, batch_id)
@@ -109,7 +87,7 @@ class StreamingLoader(StreamingCleaner):
     """Cleans each micro-batch's first arrivals, then loads them into the star with no error budget."""
 
     def __init__(self, store: StarStore):
-        super().__init__(os.path.join(store.root, "staging"), os.path.join(store.root, "staging_marks"))
+        super().__init__(os.path.join(store.root, "staging"))
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,16 +95,12 @@ class StreamingLoader(StreamingCleaner):
         load_feed_job(self.store, cleaned, run_id=f"batch-{batch_id:010d}", max_errors=None, materialize=False)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, path)
-
-
-def run_clean_stream(stream: DataFrame, staging_path: str, marks_path: str, checkpoint: str, once: bool = True):
+def run_clean_stream(stream: DataFrame, staging_path: str, checkpoint: str, once: bool = True):
     """Starts the cleaning stream; with ``once`` it processes what has arrived and stops."""
     writer = (
         first_arrivals(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(StreamingCleaner(staging_path, marks_path))
+        .foreachBatch(StreamingCleaner(staging_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -145,124 +119,6 @@ def run_load_stream(stream: DataFrame, store: StarStore, checkpoint: str, once:
     return writer.start()
 
 
-def journal_stream(spark: SparkSession, store: StarStore) -> DataFrame:
-    """The trips the loading stream appends, as a stream (one row per trip, once)."""
-    store.ensure("trip_journal")
-    schema = StructType(JOURNAL_SCHEMA.fields + [StructField(RUN_COLUMN, StringType())])
-    return spark.readStream.schema(schema).parquet(store.path("trip_journal"))
-
-
-def _totals_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _daily_totals(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("full_date").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("time_deviation").alias("dev_sum"),
-        F.count("time_deviation").alias("dev_n"),
-        count_true("is_cutoff").alias("cutoffs"),
-        F.sum("actual_distance_to_destination").alias("dist_sum"),
-        F.count("actual_distance_to_destination").alias("dist_n"),
-    )
-
-
-def _route_totals(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("source", "destination").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("time_deviation").alias("dev_sum"),
-        F.count("time_deviation").alias("dev_n"),
-        F.sum("actual_time").alias("act_sum"),
-        F.count("actual_time").alias("act_n"),
-        F.sum("osrm_time").alias("osrm_sum"),
-        F.count("osrm_time").alias("osrm_n"),
-        count_true("is_cutoff").alias("cutoffs"),
-    )
-
-
-def run_daily_totals_stream(spark: SparkSession, store: StarStore, out_path: str, checkpoint: str, once: bool = True):
-    """Per-date totals of the appended trips, kept current by a stateful aggregation (complete mode)."""
-    agg = _daily_totals(journal_stream(spark, store))
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(_totals_sink(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def run_route_totals_stream(spark: SparkSession, store: StarStore, out_path: str, checkpoint: str, once: bool = True):
-    """Per-(source, destination) totals of the appended trips, kept current by a stateful aggregation."""
-    trips = journal_stream(spark, store).select(
-        F.col("source_name").alias("source"),
-        F.col("destination_name").alias("destination"),
-        "time_deviation",
-        "actual_time",
-        "osrm_time",
-        "is_cutoff",
-    )
-    writer = (
-        _route_totals(trips)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_totals_sink(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _mean(total: str, count: str):
-    return F.try_divide(F.col(total), F.col(count).cast("double"))
-
-
-def daily_stats_from_totals(stored: Star, streamed_totals: DataFrame) -> DataFrame:
-    """Daily stats over stored facts plus streamed trips, from the two sets of per-date totals."""
-    dates = stored.dim_date.select("date_id", "full_date")
-    base = _daily_totals(stored.fact_trips.join(dates, "date_id", "inner"))
-    totals = base.unionByName(streamed_totals).groupBy("full_date").agg(
-        *[F.sum(c).alias(c) for c in ("trips", "dev_sum", "dev_n", "cutoffs", "dist_sum", "dist_n")]
-    )
-    return totals.select(
-        "full_date",
-        F.col("trips").alias("trip_count"),
-        _mean("dev_sum", "dev_n").alias("avg_deviation"),
-        F.col("cutoffs").alias("cutoff_count"),
-        _mean("dist_sum", "dist_n").alias("avg_distance"),
-    ).orderBy("full_date")
-
-
-def route_performance_from_totals(stored: Star, streamed_totals: DataFrame, min_trips_exclusive: int = 10) -> DataFrame:
-    """Route performance over stored facts plus streamed trips, from per-route totals."""
-    src = stored.dim_location.select(
-        F.col("location_id").alias("source_location_id"), F.col("center_name").alias("source")
-    )
-    dst = stored.dim_location.select(
-        F.col("location_id").alias("destination_location_id"), F.col("center_name").alias("destination")
-    )
-    base = _route_totals(
-        stored.fact_trips.join(src, "source_location_id", "inner").join(dst, "destination_location_id", "inner")
-    )
-    cols = ("trips", "dev_sum", "dev_n", "act_sum", "act_n", "osrm_sum", "osrm_n", "cutoffs")
-    totals = base.unionByName(streamed_totals).groupBy("source", "destination").agg(*[F.sum(c).alias(c) for c in cols])
-    return (
-        totals.where(F.col("trips") > F.lit(min_trips_exclusive))
-        .select(
-            "source",
-            "destination",
-            F.col("trips").alias("trip_count"),
-            _mean("dev_sum", "dev_n").alias("avg_deviation"),
-            _mean("act_sum", "act_n").alias("avg_actual_time"),
-            _mean("osrm_sum", "osrm_n").alias("avg_predicted_time"),
-            F.col("cutoffs").alias("cutoff_violations"),
-        )
-        .orderBy(F.desc("trip_count"), "source", "destination")
-    )
-
-
 def cleaned_staging(spark: SparkSession, staging_path: str) -> DataFrame:
     return spark.read.parquet(staging_path).select(*CLEAN_COLUMNS)
 
@@ -291,9 +147,7 @@ def clean_feed_stream(
     """
     stream = feed_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
     staging = os.path.join(work_dir, "staging")
-    query = run_clean_stream(
-        stream, staging, os.path.join(work_dir, "staging_marks"), os.path.join(work_dir, "checkpoint"), once
-    )
+    query = run_clean_stream(stream, staging, os.path.join(work_dir, "checkpoint"), once)
     if not once:
         return query
     query.awaitTermination()
@@ -315,30 +169,3 @@ def load_feed_stream(
         return query
     query.awaitTermination()
     return appended_trips(store)
-
-
-def daily_stats_stream(spark: SparkSession, store: StarStore, stored: Star, once: bool = True) -> DataFrame:
-    """Keeps per-date totals of the trips the loading stream appends; returns daily stats over all trips."""
-    totals = os.path.join(store.root, "_stream_totals", "daily")
-    query = run_daily_totals_stream(spark, store, totals, os.path.join(store.root, "_checkpoints", "daily"), once)
-    query.awaitTermination() if once else None
-    return daily_stats_from_totals(stored, _read_totals(spark, totals, _daily_totals))
-
-
-def route_performance_stream(spark: SparkSession, store: StarStore, stored: Star, once: bool = True) -> DataFrame:
-    """Keeps per-route totals of the trips the loading stream appends; returns route performance over all trips."""
-    totals = os.path.join(store.root, "_stream_totals", "routes")
-    query = run_route_totals_stream(spark, store, totals, os.path.join(store.root, "_checkpoints", "routes"), once)
-    query.awaitTermination() if once else None
-    return route_performance_from_totals(stored, _read_totals(spark, totals, _route_totals))
-
-
-def _read_totals(spark: SparkSession, path: str, shape) -> DataFrame:
-    """The latest totals the aggregation stream wrote; empty totals before its first batch."""
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    journal = StructType([f for f in JOURNAL_SCHEMA.fields])
-    empty = spark.createDataFrame([], journal).select(
-        "*", F.col("source_name").alias("source"), F.col("destination_name").alias("destination")
-    )
-    return shape(empty)

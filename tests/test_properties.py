@@ -147,6 +147,43 @@ def test_streaming_restart_neither_loses_nor_repeats(spark, sf0001):
     assert got == want
 
 
+def test_late_files_reach_the_stream(spark, sf0001):
+    work = _fresh_dir("stream-late")
+    landing = os.path.join(work, "landing")
+    feed = read_feed(spark, sf0001)
+    middle = feed.agg(F.expr("percentile_approx(ingest_seq, 0.5)")).first()[0]
+    feed.where(F.col("ingest_seq") > middle).write.parquet(os.path.join(landing, "drop-0"))
+    feed_stream.clean_feed_stream(spark, landing, work)
+    feed.where(F.col("ingest_seq") <= middle).write.parquet(os.path.join(landing, "drop-1"))
+    rows = feed_stream.clean_feed_stream(spark, landing, work)
+    assert rows.count() == etl.clean_trip_feed(spark, sf0001).count()
+
+
+def test_later_calls_never_overwrite_loaded_files(spark, sf0001):
+    raw = read_feed(spark, sf0001)
+    files = [r[0] for r in raw.select("feed_file").distinct().orderBy("feed_file").collect()]
+    parts = [raw.where(F.col("feed_file").isin(*files[a:b])) for a, b in ((30, 60), (60, 90), (0, 30))]
+    store = StarStore(spark, _fresh_dir("later"), base=read_star(spark, sf0001))
+    loaded = []
+    for part in parts:  # each input holds new files only; the last ones sort before all finished ones
+        etl.incremental_load_job(part, store)
+        loaded.append(store.read("fact_trips").count())
+    assert loaded == sorted(set(loaded)) and store.completed_files() == set(files[:90])
+
+
+def test_what_a_stopped_load_left_is_not_seen(spark, sf0001):
+    raw = read_feed(spark, sf0001)
+    store = StarStore(spark, _fresh_dir("stopped"), base=read_star(spark, sf0001))
+    before = _star_rows(store)
+    # A run that wrote facts but stopped before its report.
+    store.write_run("fact_trips", read_star(spark, sf0001).fact_trips.limit(5), "stopped")
+    assert _star_rows(store) == before
+    etl.incremental_load_job(raw, store)
+    whole = StarStore(spark, _fresh_dir("unstopped"), base=read_star(spark, sf0001))
+    etl.incremental_load_job(raw, whole)
+    assert _star_rows(store) == _star_rows(whole)
+
+
 def test_streaming_load_matches_batch(spark, sf0001):
     work = _fresh_dir("stream-load")
     landing = os.path.join(work, "landing")
@@ -160,9 +197,14 @@ def test_streaming_load_matches_batch(spark, sf0001):
     appended = feed_stream.load_feed_stream(spark, landing, store)
     want = sorted(map(tuple, etl.append_new_trips(spark, sf0001).collect()), key=str)
     assert sorted(map(tuple, appended.collect()), key=str) == want
-    daily = feed_stream.daily_stats_stream(spark, store, read_star(spark, sf0001))
-    direct = reports.daily_stats(store.star())
-    assert sorted((r[0], r[1], r[3]) for r in daily.collect()) == sorted((r[0], r[1], r[3]) for r in direct.collect())
+    # A micro-batch that is replayed after a crash replaces its own rows.
+    before = _star_rows(store)
+    daily = reports.daily_stats(store.star()).collect()
+    last = max(r[0] for r in spark.read.parquet(os.path.join(store.root, "staging")).select("batch").distinct().collect())
+    staged = spark.read.parquet(os.path.join(store.root, "staging", f"batch={last}"))
+    etl.load_feed_job(store, staged, run_id=f"batch-{last:010d}", max_errors=None, materialize=False)
+    assert _star_rows(store) == before
+    assert reports.daily_stats(store.star()).collect() == daily
 
 
 def test_arrival_lag_matches_a_direct_computation(spark, sf001):
@@ -191,7 +233,7 @@ def test_arrival_lag_matches_a_direct_computation(spark, sf001):
 @pytest.mark.parametrize("accuracy", [50, 400])
 def test_exact_quartiles_through_the_sketch_bracket(spark, sf001, accuracy):
     view = dashboard.trip_view(spark, sf001)
-    got = {r["measure"]: r for r in quality.exact_quartiles(view, accuracy=accuracy, full_bracket_limit=0).collect()}
+    got = {r["measure"]: r for r in quality.exact_quartiles(view, accuracy=accuracy).collect()}
     for measure in quality.SUMMARY_MEASURES:
         values = sorted(r[0] for r in view.select(measure).where(F.col(measure).isNotNull()).collect())
         n = len(values)
