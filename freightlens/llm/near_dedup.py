@@ -9,7 +9,7 @@ near-duplicates when aligned runs make up 0.8 or more of all their distinct runs
 
 Copies are settled first, so only distinct texts are compared. Within a group of equal
 samples each text is compared with a few leaders instead of with all others: the one whose
-samples are shared most, which is the likely original, and four picked by hash. Verified links
+samples are shared most, which is the likely original, and six picked by hash, which groups that overlap share. Verified links
 are joined into classes. No group is held in one task, however large it is.
 
 Null and empty texts are copies of each other. Texts of fewer than five words count as one
@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 HASHES = 16
 PICKED = 3
 EQUAL_SAMPLES = 2
-HASH_LEADERS = 4
+HASH_LEADERS = 6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SCALES = np.random.default_rng(5).integers(1, 2**63, (HASHES, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -121,7 +121,7 @@ def _candidates(samples: DataFrame) -> DataFrame:
     shared = exploded.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
     members = written(exploded.join(shared, group), "sample-groups")
     weights = members.groupBy("row").agg(F.sum("size").alias("weight"))
-    by_hash = [F.min(F.struct(F.xxhash64("row", "hash", F.lit(i)), "row"))["row"] for i in range(HASH_LEADERS)]
+    by_hash = [F.min(F.struct(F.xxhash64("row", F.lit(i)), "row"))["row"] for i in range(HASH_LEADERS)]
     leaders = (
         members.join(weights, "row")
         .groupBy(*group)
