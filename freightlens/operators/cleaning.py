@@ -66,12 +66,13 @@ def drop_exact_duplicates(df: DataFrame, key_cols=TRIP_FIELDS) -> DataFrame:
 
     A grouped ``min`` over a struct led by ``ingest_seq`` is combined map-side before
     the shuffle, so a group of copies holding a large share of the feed costs one
-    row per map task, not one task holding the whole group.
+    row per map task, not one task holding the whole group. A hash of the key leads the
+    grouping columns, so that sorting rarely has to compare the long text fields.
     """
     key_cols = list(key_cols)
     carried = [c for c in df.columns if c not in key_cols and c != "ingest_seq"]
     first = F.min(F.struct("ingest_seq", *carried)).alias("_first")
-    kept = df.groupBy(*key_cols).agg(first)
+    kept = df.groupBy(F.xxhash64(*key_cols).alias("_key_hash"), *key_cols).agg(first)
     return kept.select(
         *[F.col(f"_first.{c}").alias(c) if c not in key_cols else F.col(c) for c in df.columns]
     )
@@ -80,15 +81,18 @@ def drop_exact_duplicates(df: DataFrame, key_cols=TRIP_FIELDS) -> DataFrame:
 def exact_repeat_rows(df: DataFrame, key_cols=TRIP_FIELDS) -> DataFrame:
     """Every row that an exact repeat drops, with the ``ingest_seq`` of the row that is kept.
 
-    The per-group minimum is aggregated map-side, then joined back with NULL-safe
-    equality; a very large group of copies is a skewed join partition, which
-    adaptive execution splits.
+    The per-group minimum is aggregated map-side, and only groups with repeats are joined
+    back, by hash and then NULL-safe equality; a very large group of copies is a skewed join
+    partition, which adaptive execution splits.
     """
     key_cols = list(key_cols)
-    kept = df.groupBy(*key_cols).agg(F.min("ingest_seq").alias("kept_ingest_seq"))
+    df = df.withColumn("_key_hash", F.xxhash64(*key_cols))
+    kept = df.groupBy("_key_hash", *key_cols).agg(F.min("ingest_seq").alias("kept_ingest_seq"), F.count("*").alias("_n"))
+    kept = kept.where("_n > 1")
     k = kept.alias("k")
     r = df.alias("r")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in key_cols]
+    cond = [F.col("r._key_hash") == F.col("k._key_hash")]
+    cond += [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in key_cols]
     return (
         r.join(k, cond, "inner")
         .where(F.col("r.ingest_seq") != F.col("k.kept_ingest_seq"))

@@ -32,18 +32,19 @@ def centre_name_variants(accepted: DataFrame) -> DataFrame:
 
 
 def feed_arrival_lag(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per feed file: rows, and the lag in hours from trip creation to arrival (min, median, max).
+    """Rows and the lag in hours from trip creation to arrival (min, median, max), per feed file and per creation date.
 
-    Creation times are wall-clock; they are read as UTC to compare with the arrival
-    time. The median is a fixed-size sketch per file.
+    Rows about a file have no ``creation_date`` and rows about a date no ``feed_file``.
+    Creation times are wall-clock; they are read as UTC, in any session time zone, to
+    compare with the arrival time. The median is a fixed-size sketch per row.
     """
-    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("trip_creation_time").cast("timestamp"))) / F.lit(
-        3.6e9
-    )
+    created = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("trip_creation_time")).cast("timestamp")
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(created)) / F.lit(3.6e9)
     return (
         cleaned.where(F.col("trip_creation_time").isNotNull())
         .withColumn("lag_hours", lag)
-        .groupBy("feed_file")
+        .withColumn("creation_date", F.to_date("trip_creation_time"))
+        .groupingSets([["feed_file"], ["creation_date"]], "feed_file", "creation_date")
         .agg(
             F.min("received_at").alias("received_at"),
             F.count(F.lit(1)).alias("row_count"),
@@ -51,7 +52,7 @@ def feed_arrival_lag(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.percentile_approx("lag_hours", 0.5, accuracy).alias("median_lag_hours"),
             F.max("lag_hours").alias("max_lag_hours"),
         )
-        .orderBy("received_at", "feed_file")
+        .orderBy(F.col("creation_date").asc_nulls_first(), "received_at", "feed_file")
     )
 
 
@@ -59,8 +60,10 @@ def hub_load_share(accepted: DataFrame) -> DataFrame:
     """Per source centre: segment rows and distinct trips, each with its share of the total, largest first.
 
     Distinct trips are counted by grouping (centre, trip) first, so no task holds a
-    set of trip ids; the shares divide by totals over the per-centre rows.
+    set of trip ids. A trip with several source centres counts for each of them, so
+    the trip shares can add up to more than 100.
     """
+    trips = accepted.select("trip_uuid").distinct().count()
     per_trip = accepted.groupBy("source_center", "trip_uuid").agg(F.count(F.lit(1)).alias("rows"))
     per_centre = per_trip.groupBy("source_center").agg(
         F.sum("rows").alias("segment_count"), F.count(F.lit(1)).alias("trip_count")
@@ -71,7 +74,7 @@ def hub_load_share(accepted: DataFrame) -> DataFrame:
         "segment_count",
         (F.col("segment_count") * F.lit(100.0) / F.sum("segment_count").over(everything)).alias("segment_share_pct"),
         "trip_count",
-        (F.col("trip_count") * F.lit(100.0) / F.sum("trip_count").over(everything)).alias("trip_share_pct"),
+        (F.col("trip_count") * F.lit(100.0) / F.lit(trips)).alias("trip_share_pct"),
     ).orderBy(F.desc("segment_count"), "source_center")
 
 

@@ -396,28 +396,6 @@ def keyed_first_rows(
     return keyed.drop("trip_creation_time")
 
 
-def load_report(flagged: DataFrame, cut: int | None, inserted: int) -> DataFrame:
-    """The load report: rows read, trips inserted, errors, skipped accepted rows and rows processed.
-
-    ``cut`` is the error-budget cut (None when the budget held); errors and skipped
-    rows count only rows up to it. One aggregation over the flagged rows.
-    """
-    in_budget = F.lit(True) if cut is None else F.col("ingest_seq") <= F.lit(cut)
-    rejected = F.col("reject_reason").isNotNull()
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(in_budget & rejected).alias("errors"),
-        F.count_if(in_budget & ~rejected).alias("accepted"),
-    )
-    return totals.select(
-        "rows_read",
-        F.lit(inserted).cast("bigint").alias("inserted"),
-        "errors",
-        (F.col("accepted") - F.lit(inserted)).alias("skipped"),
-        (F.lit(inserted) + F.col("errors")).alias("processed"),
-    )
-
-
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its number of rows."""
     parts = [

@@ -17,33 +17,6 @@ from freightlens.operators.views import Star, busiest_route, trips_over_threshol
 # Weekday names in report order, Monday first.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-DAILY_STATS_SQL = """
-SELECT d.full_date,
-       count(*) AS trip_count,
-       avg(f.time_deviation) AS avg_deviation,
-       count(*) FILTER (WHERE f.is_cutoff) AS cutoff_count,
-       avg(f.actual_distance_to_destination) AS avg_distance
-FROM fact_trips f
-JOIN dim_date d ON f.date_id = d.date_id
-GROUP BY d.full_date
-ORDER BY d.full_date
-"""
-
-ROUTE_PERFORMANCE_SQL = """
-SELECT src.center_name AS source, dst.center_name AS destination,
-       count(*) AS trip_count,
-       avg(f.time_deviation) AS avg_deviation,
-       avg(f.actual_time) AS avg_actual_time,
-       avg(f.osrm_time) AS avg_predicted_time,
-       count(*) FILTER (WHERE f.is_cutoff) AS cutoff_violations
-FROM fact_trips f
-JOIN dim_location src ON f.source_location_id = src.location_id
-JOIN dim_location dst ON f.destination_location_id = dst.location_id
-GROUP BY src.center_name, dst.center_name
-HAVING count(*) > 10
-ORDER BY trip_count DESC, source, destination
-"""
-
 
 def daily_stats(star: Star) -> DataFrame:
     """Per creation date over all stored trips: count, mean deviation, cutoffs, mean distance.

@@ -6,6 +6,6 @@ c AS (
 SELECT source_center, segment_count,
        100.0 * segment_count / sum(segment_count) OVER () AS segment_share_pct,
        trip_count,
-       100.0 * trip_count / sum(trip_count) OVER () AS trip_share_pct
+       100.0 * trip_count / (SELECT count(DISTINCT trip_uuid) FROM a) AS trip_share_pct
 FROM c
 ORDER BY segment_count DESC, source_center

@@ -21,17 +21,16 @@ _CSV_OPTIONS = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
 
-# Bits reserved for a row's position inside its file when numbering feed rows.
-_FILE_POSITION_BITS = 40
+# Bits that number a row inside its file. A CSV file with quoted line breaks is read by one
+# task, and these are the bits in which Spark counts the rows of a task.
+_ROW_BITS = 33
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads feed CSV files with headers, every column as text, and numbers the rows in arrival order.
 
     Adds ``feed_file`` (the file), ``received_at`` (its modification time) and
-    ``ingest_seq``: files in order of arrival then name, rows in file order. A row's
-    position is its split's byte offset plus its index inside the split; the index
-    comes from a window over one split at a time, so no task holds more than a split.
+    ``ingest_seq``: files in order of arrival then name, rows in file order.
     NA tokens stay as text here; cleaning turns them into NULL.
     """
     raw = (
@@ -42,24 +41,15 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
             "*",
             F.col("_metadata.file_path").alias("feed_file"),
             F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("_metadata.file_block_start").alias("_block_start"),
-            F.monotonically_increasing_id().alias("_scan_order"),
+            F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_row"),
         )
     )
     files = raw.select("feed_file", "received_at").distinct()
-    file_rank = files.withColumn(
-        "_file_index", F.row_number().over(Window.orderBy("received_at", "feed_file")).cast("long")
+    place = F.row_number().over(Window.orderBy("received_at", "feed_file")).cast("long")
+    numbered = raw.join(files.withColumn("_place", place), ["feed_file", "received_at"]).withColumn(
+        "ingest_seq", F.shiftleft("_place", _ROW_BITS) + F.col("_row")
     )
-    in_split = Window.partitionBy("feed_file", "_block_start").orderBy("_scan_order")
-    numbered = (
-        raw.join(F.broadcast(file_rank), ["feed_file", "received_at"])
-        .withColumn("_row_in_split", F.row_number().over(in_split) - 1)
-        .withColumn(
-            "ingest_seq",
-            F.shiftleft(F.col("_file_index"), _FILE_POSITION_BITS) + F.col("_block_start") + F.col("_row_in_split"),
-        )
-    )
-    data_cols = [c for c in raw.columns if not c.startswith("_") and c not in ("feed_file", "received_at")]
+    data_cols = [c for c in raw.columns if c not in ("_row", "feed_file", "received_at")]
     return numbered.select("ingest_seq", "feed_file", "received_at", *data_cols)
 
 
@@ -78,13 +68,23 @@ def replace_staging_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_staging_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def read_sql(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    properties: dict | None = None,
+    split_by: tuple[str, int, int, int] | None = None,
+) -> DataFrame:
+    """The result of a SQL query run by a JDBC database, as a DataFrame.
 
-
-def read_sql(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
-    """The result of a SQL query run by a JDBC database, as a DataFrame."""
-    return spark.read.jdbc(url, f"({query}) AS q", properties=properties or {})
+    ``split_by`` names a numeric column, its lower and upper bound, and how many tasks read
+    the result side by side. The bounds only shape the ranges; rows outside them are read too.
+    """
+    table = f"({query}) AS q"
+    if split_by is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    column, lower, upper, tasks = split_by
+    return spark.read.jdbc(url, table, column, lower, upper, tasks, properties=properties or {})
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None) -> None:

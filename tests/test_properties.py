@@ -211,7 +211,10 @@ def test_arrival_lag_matches_a_direct_computation(spark, sf001):
     from freightlens.plans import sql
     from tests.conftest import duck_over
 
-    got = {r["feed_file"]: r for r in etl.feed_arrival_lag(spark, sf001).collect()}
+    rows = etl.feed_arrival_lag(spark, sf001).collect()
+    got = {r["feed_file"]: r for r in rows if r["feed_file"] is not None}
+    by_date = [r for r in rows if r["creation_date"] is not None]
+    assert sum(r["row_count"] for r in by_date) == sum(r["row_count"] for r in got.values()) and len(by_date) > 50
     cleaned = sql.render("clean_trip_feed")
     want = duck_over(sf001).execute(
         f"""SELECT feed_file, count(*) AS n,
