@@ -11,21 +11,26 @@ from freightlens.session import written
 def component_labels(links: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node connected to it, for every node of ``links`` (``a``, ``b``).
 
-    Each round gives a node the smallest label among its neighbours and then the label of that
-    label, which shortens long chains quickly. It ends when a round changes nothing.
+    Each round joins every node to its smallest neighbour, and that one to its own, and then
+    keeps only the links that still lead from one joined group to another. Long chains halve
+    from round to round and settled links are not looked at again.
     """
-    both = written(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
+    links = written(links.select("a", "b").where("a != b").distinct(), "links")
+    labels = None
     while True:
-        near = (
-            both.join(labels.select(F.col("node").alias("b"), "label"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("label").alias("near"))
-        )
-        hooked = written(
-            labels.join(near, "node").select("node", "label", F.least("label", "near").alias("new")), "hooked-labels"
-        )
-        if hooked.where("label != new").isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = written(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("near")), "near-nodes")
+        further = near.select(F.col("node").alias("near"), F.col("near").alias("parent"))
+        parents = written(near.join(further, "near").select("node", "parent"), "parent-nodes")
+        if labels is None:
+            labels = parents.select("node", F.col("parent").alias("label"))
+        else:
+            moved = parents.select(F.col("node").alias("label"), "parent")
+            labels = labels.join(moved, "label", "left").select("node", F.coalesce("parent", "label").alias("label"))
+        for end in ("a", "b"):
+            links = links.join(parents.select(F.col("node").alias(end), F.col("parent").alias(f"parent_{end}")), end)
+        links = links.select(F.col("parent_a").alias("a"), F.col("parent_b").alias("b"))
+        links = written(links.where("a != b").distinct(), "links")
+        labels = written(labels, "labels")
+        if links.isEmpty():
             return labels
-        targets = hooked.select(F.col("node").alias("new"), F.col("new").alias("further"))
-        labels = written(hooked.join(targets, "new").select("node", F.col("further").alias("label")), "labels")
