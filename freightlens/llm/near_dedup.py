@@ -8,9 +8,11 @@ similarity. Candidates are verified by aligning their runs in order within a ban
 near-duplicates when aligned runs make up 0.8 or more of all their distinct runs.
 
 Copies are settled first, so only distinct texts are compared. Within a group of equal
-samples each text is compared with a few leaders instead of with all others: the one whose
-samples are shared most, which is the likely original, and six picked by hash, which groups that overlap share. Verified links
-are joined into classes. No group is held in one task, however large it is.
+samples each text is first compared with a few leaders: the one whose samples are shared most,
+which is the likely original, and six picked by hash, which groups that overlap share. Verified
+links are joined into classes. Then every member outside its group's largest class is compared
+with all members of other classes, so no link between two classes is missed, and what is left
+out is only pairs that are in one class already. No group is held in one task, however large it is.
 
 Null and empty texts are copies of each other. Texts of fewer than five words count as one
 run, so only equal ones match. A null id comes last when a class picks the row that stays.
@@ -35,6 +37,7 @@ HASHES = 16
 PICKED = 3
 EQUAL_SAMPLES = 2
 HASH_LEADERS = 6
+GROUP = ["hash", "sample"]
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SCALES = np.random.default_rng(5).integers(1, 2**63, (HASHES, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,21 +117,24 @@ def aligned_similarity(a: bytes, b: bytes) -> float:
     return aligned / (total - aligned)
 
 
-def _candidates(samples: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of rows to verify, out of ``row`` and ``samples``."""
+def _sample_groups(samples: DataFrame) -> DataFrame:
+    """``row``, ``hash`` and ``sample`` of each sample that several rows share, with the group's ``size``."""
     exploded = samples.select("row", F.posexplode("samples").alias("hash", "sample"))
-    group = ["hash", "sample"]
-    shared = exploded.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
-    members = written(exploded.join(shared, group), "sample-groups")
+    shared = exploded.groupBy(*GROUP).agg(F.count("*").alias("size")).where("size > 1")
+    return written(exploded.join(shared, GROUP), "sample-groups")
+
+
+def _pairs_with_leaders(members: DataFrame, samples: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of rows to verify: each member of a group with the group's leaders."""
     weights = members.groupBy("row").agg(F.sum("size").alias("weight"))
     by_hash = [F.min(F.struct(F.xxhash64("row", F.lit(i)), "row"))["row"] for i in range(HASH_LEADERS)]
     leaders = (
         members.join(weights, "row")
-        .groupBy(*group)
+        .groupBy(*GROUP)
         .agg(F.array(F.max(F.struct("weight", -F.col("row"), "row"))["row"], *by_hash).alias("leaders"))
     )
     pairs = (
-        members.join(leaders, group)
+        members.join(leaders, GROUP)
         .select("row", F.explode("leaders").alias("leader"))
         .where("row != leader")
         .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b"))
@@ -140,6 +146,45 @@ def _candidates(samples: DataFrame) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").where(equal >= EQUAL_SAMPLES).select("a", "b")
 
 
+def _pairs_between_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of rows in different classes that share enough samples.
+
+    One row of such a pair is always outside the largest class of a group they share, so only
+    those rows look for partners. Each pair comes once from each group, which counts its equal samples.
+    """
+    labelled = members.join(labels, F.col("row") == F.col("node"), "left").select(
+        *GROUP, "row", F.coalesce("label", "row").alias("label")
+    )
+    sizes = labelled.groupBy(*GROUP, "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy(*GROUP).agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
+    open_groups = written(
+        labelled.join(largest.where("classes > 1").drop("classes"), GROUP)
+        .select(*GROUP, "row", "label", (F.col("label") != F.col("largest")).alias("outside")),
+        "open-groups",
+    )
+    others = open_groups.select(*GROUP, *(F.col(c).alias(f"other_{c}") for c in ("row", "label", "outside")))
+    return (
+        open_groups.where("outside")
+        .join(others, GROUP)
+        .where("label != other_label and (not other_outside or row < other_row)")
+        .groupBy(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b"))
+        .agg(F.count("*").alias("equal"))
+        .where(F.col("equal") >= EQUAL_SAMPLES)
+        .select("a", "b")
+    )
+
+
+def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs whose texts are near-duplicates."""
+    similarity = F.udf(aligned_similarity, "double", useArrow=False)
+    return (
+        pairs.join(words.select(F.col("row").alias("a"), F.col("words").alias("words_a")), "a")
+        .join(words.select(F.col("row").alias("b"), F.col("words").alias("words_b")), "b")
+        .where(similarity("words_a", "words_b") >= SIMILARITY)
+        .select("a", "b")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: its id, its ``class_id``, whether it ``stays``, and its ``row_key``.
 
@@ -160,16 +205,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
     distinct = written(texts.groupBy("digest").agg(first).select("digest", "first.*"), "distinct-texts")
     samples = written(texts.select("row", "samples").join(distinct.select("row"), "row", "left_semi"), "samples")
-    pairs = written(_candidates(samples), "candidate-pairs")
     words = texts.select("row", "words")
-    similarity = F.udf(aligned_similarity, "double", useArrow=False)
-    links = (
-        pairs.join(words.select(F.col("row").alias("a"), F.col("words").alias("words_a")), "a")
-        .join(words.select(F.col("row").alias("b"), F.col("words").alias("words_b")), "b")
-        .where(similarity("words_a", "words_b") >= SIMILARITY)
-        .select("a", "b")
-    )
+    members = _sample_groups(samples)
+    links = written(_verified(written(_pairs_with_leaders(members, samples), "candidate-pairs"), words), "leader-links")
     labels = component_labels(links)
+    further = written(_verified(written(_pairs_between_classes(members, labels), "further-pairs"), words), "further-links")
+    if not further.isEmpty():
+        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(further))
     labelled = distinct.join(labels, F.col("row") == F.col("node"), "left").withColumn(
         "label", F.coalesce("label", "row")
     )

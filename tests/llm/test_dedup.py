@@ -95,6 +95,30 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert classes.count() == 1
 
 
+def test_no_link_is_lost_in_a_large_group(spark):
+    rng = random.Random(8)
+    texts = []
+    base = _words(rng, 200)
+    for _ in range(150):  # half of the places differ from pair to pair, four of them within a pair
+        chosen = [rng.randrange(2) for _ in range(24)]
+        for flipped in ([], rng.sample(range(24), 4)):
+            copy = list(base)
+            for i, choice in enumerate(chosen):
+                copy[8 * i + 4] = f"option{choice ^ (i in flipped)}"
+            texts.append(" ".join(copy))
+    sketches = [near_dedup.sketch(t) for t in texts]
+    label = list(range(len(texts)))
+    for i, (words, _, samples) in enumerate(sketches):
+        for j, (others, _, other_samples) in enumerate(sketches[:i]):
+            if label[i] != label[j] and sum(map(int.__eq__, samples, other_samples)) >= near_dedup.EQUAL_SAMPLES:
+                if near_dedup.aligned_similarity(words, others) >= near_dedup.SIMILARITY:
+                    old, new = max(label[i], label[j]), min(label[i], label[j])
+                    label = [new if v == old else v for v in label]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == label
+
+
 def test_near_copies_of_nothing(spark):
     assert near_dedup.near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
