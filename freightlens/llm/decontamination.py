@@ -6,8 +6,11 @@ of eight template words of a document is looked up among those of the benchmark.
 document and item, the values behind the placeholders must then agree: one value of the
 item always stands for the same value in the document.
 
-A document contains an item when at least half of the item's windows are found with
-consistent values. Windows with fewer than four literal words are not looked up, as they
+Capitals and units can't be told in a text that is all upper or lower case, so runs of the plain
+lower-cased words are looked up too. These find copied passages in any case.
+
+A document contains an item when at least half of the item's windows are found, either as
+templates with consistent values or as plain words. Windows with fewer than four literal words are not looked up, as they
 would match by chance, and neither are items shorter than one window. Null and empty texts
 contain nothing and are contained nowhere.
 """
@@ -41,6 +44,7 @@ _MARKS = "\x01-\x03"
 
 def _marked(text) -> F.Column:
     """Lower-case words with a mark before each name, number and unit, separated by anything else."""
+    text = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", "")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},] )\p{Lu}\p{L}*", f"{_NAME}$0")
     text = F.regexp_replace(text, r"(?<!\p{L})\p{N}+", f"{_NUMBER}$0 ")
@@ -56,11 +60,15 @@ def _template(marked) -> F.Column:
     return _words(F.regexp_replace(marked, rf"([{_MARKS}])[\p{{L}}\p{{N}}]+", "$1"))
 
 
-def _windows(template: str) -> F.Column:
-    """A hash of each run of ``WINDOW`` words in a column, by position; none for shorter texts."""
-    last = F.size(template) - WINDOW + 1
+def _plain(marked) -> F.Column:
+    return _words(F.regexp_replace(marked, rf"[{_MARKS}]", ""))
+
+
+def _windows(words: str) -> F.Column:
+    """Where each run of ``WINDOW`` words in a column begins, and its hash; none for shorter texts."""
+    last = F.size(words) - WINDOW + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, WINDOW)))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, WINDOW)).alias("window")))
 
 
 def _is_slot(word) -> F.Column:
@@ -68,14 +76,21 @@ def _is_slot(word) -> F.Column:
 
 
 def benchmark_windows(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
-    """Each window of each item that is looked up: ``item``, ``window``, its ``words``, ``n_windows`` of the item."""
+    """Each window of each item that is looked up, as a template and as ``plain`` words.
+
+    Columns: ``item``, ``plain``, ``at``, ``window``, its ``words``, and ``n_windows`` of the item and kind.
+    """
     marked = items.select(F.col(id_column).alias("item"), _marked(F.col(text_column)).alias("marked"))
-    exploded = marked.withColumn("template", _template(F.col("marked"))).select(
-        "item", _words(F.col("marked")).alias("words"), F.posexplode(_windows("template")).alias("at", "window")
+    split = marked.select(
+        "item", _words(F.col("marked")).alias("words"), _template(F.col("marked")).alias("template"), _plain(F.col("marked")).alias("plain_words")
     )
-    words = exploded.select("item", "at", "window", F.slice("words", F.col("at") + 1, WINDOW).alias("words"))
+    kinds = [
+        split.select("item", F.lit(plain).alias("plain"), "words", F.inline(_windows(column)))
+        for plain, column in ((False, "template"), (True, "plain_words"))
+    ]
+    words = kinds[0].unionByName(kinds[1]).withColumn("words", F.slice("words", F.col("at"), WINDOW))
     literal = words.where(F.size(F.filter("words", lambda w: ~_is_slot(w))) >= LEAST_LITERALS)
-    return literal.withColumn("n_windows", F.count("*").over(Window.partitionBy("item")))
+    return literal.withColumn("n_windows", F.count("*").over(Window.partitionBy("item", "plain")))
 
 
 def _search(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -83,13 +98,14 @@ def _search(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     The document's words are only cut out for windows that were found.
     """
-    looked_up = docs.withColumn("template", _template(F.col("marked"))).select(
-        "id", "key", "marked", F.posexplode(_windows("template")).alias("from", "window")
+    split = docs.withColumn("template", _template(F.col("marked"))).withColumn("plain_words", _plain(F.col("marked")))
+    looked_up = split.select(
+        "id", "key", "marked", F.inline(F.concat(_windows("template"), _windows("plain_words"))).alias("from", "window")
     )
     found = looked_up.join(F.broadcast(windows), "window")
-    slots = F.size(F.filter("words", _is_slot)) > 0
-    theirs = F.when(slots, F.slice(_words(F.col("marked")), F.col("from") + 1, WINDOW))
-    return found.select("id", "key", "item", "n_windows", "at", "words", theirs.alias("theirs"))
+    slots = ~F.col("plain") & (F.size(F.filter("words", _is_slot)) > 0)
+    theirs = F.when(slots, F.slice(_words(F.col("marked")), F.col("from"), WINDOW))
+    return found.select("id", "key", "item", "plain", "n_windows", "from", "at", "words", theirs.alias("theirs"))
 
 
 def find_passages(
@@ -110,7 +126,7 @@ def find_passages(
     block = F.pmod(F.xxhash64("item"), F.lit(blocks))
     found = reduce(DataFrame.unionByName, [_search(texts, windows.where(block == b)) for b in range(blocks)])
     hits = written(found, "benchmark-hits")
-    pair = ["id", "key", "item"]
+    pair = ["id", "key", "item", "plain"]
     values = (
         hits.where("theirs is not null")
         .select(*pair, "at", F.explode(F.arrays_zip("words", "theirs")).alias("slot"))
@@ -124,18 +140,15 @@ def find_passages(
     )
     counted = hits.groupBy(*pair, "n_windows").agg(F.countDistinct("at").alias("found"))
     same = reduce(lambda a, b: a & b, [counted[c].eqNullSafe(values[c]) for c in pair])
+    agreement, changed = F.coalesce("agreement", F.lit(1.0)), F.coalesce("changed", F.lit(False))
+    coverage = F.col("found") / F.col("n_windows")
+    best = F.max(F.struct((coverage * agreement).alias("score"), (~changed).alias("same"), coverage.alias("coverage")))
     return (
         counted.join(values, same, "left")
-        .select(
-            counted["id"].alias(id_column),
-            counted["key"].alias("row_key"),
-            counted["item"].alias("item_id"),
-            (F.col("found") / F.col("n_windows")).alias("coverage"),
-            F.coalesce("agreement", F.lit(1.0)).alias("agreement"),
-            F.coalesce("changed", F.lit(False)).alias("changed"),
-        )
-        .where(F.col("coverage") * F.col("agreement") >= LEAST_COVERAGE)
-        .drop("agreement")
+        .groupBy(counted["id"].alias(id_column), counted["key"].alias("row_key"), counted["item"].alias("item_id"))
+        .agg(best.alias("best"))
+        .where(F.col("best.score") >= LEAST_COVERAGE)
+        .select(id_column, "row_key", "item_id", "best.coverage", (~F.col("best.same")).alias("changed"))
     )
 
 

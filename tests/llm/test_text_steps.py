@@ -38,6 +38,13 @@ def test_benchmark_passages_are_found_also_with_other_values(spark):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_copied_passages_are_found_in_any_case(spark):
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    docs = _docs(spark, [ITEM.upper(), ITEM.lower(), CHANGED.replace(" ", "\n ")])
+    found = {r["doc_id"]: r["changed"] for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {0: False, 1: False, 2: True}
+
+
 def test_a_benchmark_larger_than_one_block_gives_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(i, f"{ITEM} {_prose(random.Random(i), 30)}") for i in range(6)], "item_id long, text string")
     docs = _docs(spark, [r["text"] for r in items.collect()])
