@@ -10,8 +10,9 @@ Capitals and units can't be told in a text that is all upper or lower case, so r
 lower-cased words are looked up too. These find copied passages in any case.
 
 A document contains an item when at least half of the item's windows are found, either as
-templates with consistent values or as plain words. Windows with fewer than four literal words are not looked up, as they
-would match by chance, and neither are items shorter than one window. Null and empty texts
+templates with consistent values or as plain words. Templates with fewer than four literal words are not looked up, as they
+would match by chance; their plain words are. An item shorter than one window is looked up whole,
+by its plain words. Null and empty texts
 contain nothing and are contained nowhere.
 """
 
@@ -64,11 +65,11 @@ def _plain(marked) -> F.Column:
     return _words(F.regexp_replace(marked, rf"[{_MARKS}]", ""))
 
 
-def _windows(words: str) -> F.Column:
-    """Where each run of ``WINDOW`` words in a column begins, and its hash; none for shorter texts."""
-    last = F.size(words) - WINDOW + 1
+def _windows(words: str, length: int = WINDOW) -> F.Column:
+    """Where each run of ``length`` words in a column begins, and its hash; none for shorter texts."""
+    last = F.size(words) - length + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, WINDOW)).alias("window")))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, length)).alias("window")))
 
 
 def _is_slot(word) -> F.Column:
@@ -88,20 +89,22 @@ def benchmark_windows(items: DataFrame, id_column: str = "item_id", text_column:
         split.select("item", F.lit(plain).alias("plain"), "words", F.inline(_windows(column)))
         for plain, column in ((False, "template"), (True, "plain_words"))
     ]
-    words = kinds[0].unionByName(kinds[1]).withColumn("words", F.slice("words", F.col("at"), WINDOW))
-    literal = words.where(F.size(F.filter("words", lambda w: ~_is_slot(w))) >= LEAST_LITERALS)
+    whole = split.where((F.size("words") < WINDOW) & (F.array_join("plain_words", "") != "")).select(
+        "item", F.lit(True).alias("plain"), "words", F.lit(1).alias("at"), F.xxhash64("plain_words").alias("window")
+    )
+    words = reduce(DataFrame.unionByName, [*kinds, whole]).withColumn("words", F.slice("words", F.col("at"), WINDOW))
+    literal = words.where(F.col("plain") | (F.size(F.filter("words", lambda w: ~_is_slot(w))) >= LEAST_LITERALS))
     return literal.withColumn("n_windows", F.count("*").over(Window.partitionBy("item", "plain")))
 
 
-def _search(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def _search(docs: DataFrame, windows: DataFrame, short: list[int]) -> DataFrame:
     """Windows of ``docs`` (``id``, ``key``, ``marked``) found among ``windows``, with the values behind placeholders.
 
-    The document's words are only cut out for windows that were found.
+    ``short`` has the lengths of items below one window. The document's words are only cut out for windows that were found.
     """
     split = docs.withColumn("template", _template(F.col("marked"))).withColumn("plain_words", _plain(F.col("marked")))
-    looked_up = split.select(
-        "id", "key", "marked", F.inline(F.concat(_windows("template"), _windows("plain_words"))).alias("from", "window")
-    )
+    runs = F.concat(_windows("template"), *(_windows("plain_words", length) for length in (WINDOW, *short)))
+    looked_up = split.select("id", "key", "marked", F.inline(runs).alias("from", "window"))
     found = looked_up.join(F.broadcast(windows), "window")
     slots = ~F.col("plain") & (F.size(F.filter("words", _is_slot)) > 0)
     theirs = F.when(slots, F.slice(_words(F.col("marked")), F.col("from"), WINDOW))
@@ -118,13 +121,15 @@ def find_passages(
     """
     windows = written(benchmark_windows(items), "benchmark-windows")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
+    lengths = windows.select(F.size("words").alias("n")).where(F.col("n") < WINDOW).distinct()
+    short = sorted(row["n"] for row in lengths.collect())
     texts = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(id_column, text_column).alias("key"),
         _marked(F.col(text_column)).alias("marked"),
     )
     block = F.pmod(F.xxhash64("item"), F.lit(blocks))
-    found = reduce(DataFrame.unionByName, [_search(texts, windows.where(block == b)) for b in range(blocks)])
+    found = reduce(DataFrame.unionByName, [_search(texts, windows.where(block == b), short) for b in range(blocks)])
     hits = written(found, "benchmark-hits")
     pair = ["id", "key", "item", "plain"]
     values = (

@@ -45,6 +45,14 @@ def test_copied_passages_are_found_in_any_case(spark):
     assert found == {0: False, 1: False, 2: True}
 
 
+def test_short_items_and_items_of_numbers_are_found(spark):
+    numbers = "Add 12 15 18 21 24 27 30 33 36 39"
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, numbers)], "item_id long, text string")
+    docs = _docs(spark, [f"Then: who wrote Faust? {numbers} now", "Who wrote this about Faust? Add 12 15 18"])
+    found = decontamination.find_passages(docs, items).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (0, 2)]
+
+
 def test_a_benchmark_larger_than_one_block_gives_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(i, f"{ITEM} {_prose(random.Random(i), 30)}") for i in range(6)], "item_id long, text string")
     docs = _docs(spark, [r["text"] for r in items.collect()])
