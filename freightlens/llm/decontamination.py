@@ -4,7 +4,8 @@ Numbers, the units after them, and names (capitalised words inside a sentence) b
 placeholders, so a question and its re-parameterised copy have the same template. Every run
 of eight template words of a document is looked up among those of the benchmark. For each
 document and item, the values behind the placeholders must then agree: one value of the
-item always stands for the same value in the document.
+item always stands for the same value in the document, or in one occurrence of the item there, as
+a worksheet can hold several versions of one question.
 
 Capitals and units can't be told in a text that is all upper or lower case, so runs of the plain
 lower-cased words are looked up too. These find copied passages in any case.
@@ -111,6 +112,18 @@ def _search(docs: DataFrame, windows: DataFrame, short: list[int]) -> DataFrame:
     return found.select("id", "key", "item", "plain", "n_windows", "from", "at", "words", theirs.alias("theirs"))
 
 
+def _occurrences() -> F.Column:
+    """The occurrences of an item that a found window counts for; null stands for the whole document.
+
+    Occurrences begin at least an item's length apart. Stretches of that length, laid out twice
+    with half a length between, hold one each, also when longer names shift its later words.
+    """
+    begin, length = F.col("from") - F.col("at"), F.col("n_windows") + WINDOW - 1
+    even, odd = F.floor(begin / length) * 2, F.floor(begin / length + 0.5) * 2 + 1
+    whole = F.lit(None).cast("long")
+    return F.when(F.col("plain"), F.array(whole)).otherwise(F.array(whole, even, odd))
+
+
 def find_passages(
     docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -130,8 +143,8 @@ def find_passages(
     )
     block = F.pmod(F.xxhash64("item"), F.lit(blocks))
     found = reduce(DataFrame.unionByName, [_search(texts, windows.where(block == b), short) for b in range(blocks)])
-    hits = written(found, "benchmark-hits")
-    pair = ["id", "key", "item", "plain"]
+    hits = written(found, "benchmark-hits").withColumn("occurrence", F.explode(_occurrences()))
+    pair = ["id", "key", "item", "plain", "occurrence"]
     values = (
         hits.where("theirs is not null")
         .select(*pair, "at", F.explode(F.arrays_zip("words", "theirs")).alias("slot"))

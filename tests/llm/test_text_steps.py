@@ -53,6 +53,13 @@ def test_short_items_and_items_of_numbers_are_found(spark):
     assert sorted(map(tuple, found)) == [(0, 1), (0, 2)]
 
 
+def test_each_version_of_an_item_in_a_document_counts(spark):
+    item = "a train leaves with {} people and at the next stop {} more get on while {} of them get off again"
+    items = spark.createDataFrame([(1, item.format(50, 20, 10))], "item_id long, text string")
+    docs = _docs(spark, [". ".join(item.format(i + 1, i + 31, i + 61) for i in range(5))])
+    assert [r["changed"] for r in decontamination.find_passages(docs, items).collect()] == [True]
+
+
 def test_a_benchmark_larger_than_one_block_gives_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(i, f"{ITEM} {_prose(random.Random(i), 30)}") for i in range(6)], "item_id long, text string")
     docs = _docs(spark, [r["text"] for r in items.collect()])
