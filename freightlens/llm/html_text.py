@@ -2,7 +2,8 @@
 
 The standard library's parser streams a page's tags and text, which are cut into lines at
 block-level tags. Lines in menus, footers, forms, comments and the like are set aside by tag
-name or by the words in their class, id and role. The others get the ratio of their text to
+name or by their class, id and role, unless the element so named holds the page's main article
+or nearly all of its text. The others get the ratio of their text to
 their tags; the ratios are smoothed with a Gaussian, and lines above one standard deviation
 mark where the content is. The region that holds these lines is returned whole, so that its
 headings and short paragraphs stay.
@@ -40,7 +41,7 @@ ASIDE_TAGS = set(
     "textarea title".split()
 )
 
-# Words in class, id or role that mark what is not part of the article.
+# Names in class, id or role that mark what is not part of the article.
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices "
@@ -48,9 +49,19 @@ ASIDE_WORDS = set(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words that may stand beside those in a name, as in "site-footer"; "has-sidebar" names something else.
+PLACE_WORDS = set(
+    "area bar block bottom box container inner left list main outer page primary right secondary section site top "
+    "wrap wrapper".split()
+)
+
 # Page headers, unless they stand inside the article.
 HEADER_WORDS = {"header", "masthead"}
 
+# Share of the page's text from which an element is the page itself, whatever its name.
+WHOLE_PAGE = 0.8
+
+_DROPPED = -1
 _SIGMA = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
 _KERNEL /= _KERNEL.sum()
@@ -61,32 +72,68 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, region number, set aside
+        self.open: list[tuple[str, int, int]] = []  # tag, region number, mark
         self.regions: list[tuple[str, int]] = [("page", -1)]  # tag and parent of each region
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, region
-        self.text: list[str] = []
+        self.marks = [0]  # the mark around each element set aside by name; 0 is the page
+        self.articles: list[tuple[int, int]] = []  # region and mark
+        self.pieces: list[tuple[list[tuple[str, int]], int, int]] = []  # text with marks, tags, region
+        self.text: list[tuple[str, int]] = []
         self.tags = 0
 
     def end_line(self):
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
+        if any(text.strip() for text, _ in self.text):
+            self.pieces.append((self.text, self.tags, self.open[-1][1] if self.open else 0))
         self.text, self.tags = [], 0
 
-    def is_aside(self, tag, attrs) -> bool:
-        if tag in ASIDE_TAGS:
-            return True
+    def around(self, mark: int) -> set[int]:
+        """The mark and those around it."""
+        found = {0}
+        while mark:
+            found.add(mark)
+            mark = self.marks[mark]
+        return found
+
+    def lines(self) -> list[tuple[str, int, int]]:
+        """Text, number of tags and region of each line that is not set aside."""
+        kept = {0}
+        if len(self.marks) > 1:
+            by_region, by_mark = [0] * len(self.regions), [0] * len(self.marks)
+            for pieces, _, region in self.pieces:
+                for text, mark in pieces:
+                    by_region[region] += len(text.strip())
+                    by_mark[mark] += len(text.strip())
+            for sizes, parents in ((by_region, [parent for _, parent in self.regions]), (by_mark, self.marks)):
+                for i in range(len(sizes) - 1, 0, -1):  # parents have smaller numbers
+                    sizes[parents[i]] += sizes[i]
+            if self.articles and all(mark for _, mark in self.articles):
+                kept = self.around(max(self.articles, key=lambda article: by_region[article[0]])[1])
+            elif not self.articles:
+                kept.update(i for i, size in enumerate(by_mark) if size >= WHOLE_PAGE * by_mark[0])
+        lines = []
+        for pieces, tags, region in self.pieces:
+            text = " ".join("".join(text for text, mark in pieces if mark in kept).split())
+            if text:
+                lines.append((text, tags, region))
+        return lines
+
+    def mark(self, tag, attrs, outer: int) -> int:
+        """The mark of an element inside one marked ``outer``."""
+        if outer == _DROPPED or tag in ASIDE_TAGS:
+            return _DROPPED
         if tag in ("html", "body", "main", "article"):
-            return False
-        found = {tag} & HEADER_WORDS
+            return outer
+        in_article = any(t in ("main", "article") for t, _, _ in self.open)
+        if tag in HEADER_WORDS and not in_article or any(name == "hidden" for name, _ in attrs):
+            return _DROPPED
+        marking = ASIDE_WORDS if in_article else ASIDE_WORDS | HEADER_WORDS
         for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                found.update(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-            elif name == "hidden":
-                return True
-        if found & HEADER_WORDS and not any(t in ("main", "article") for t, _, _ in self.open):
-            return True
-        return bool(found & ASIDE_WORDS)
+            if name in ("class", "role") or name == "id" and not re.fullmatch("h[1-6]", tag):
+                for one in (value or "").split():
+                    words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", one).lower()))
+                    if words & marking and words <= marking | PLACE_WORDS:
+                        self.marks.append(outer)
+                        return len(self.marks) - 1
+        return outer
 
     def handle_starttag(self, tag, attrs):
         if tag in LINE_TAGS:
@@ -96,17 +143,19 @@ class _Lines(HTMLParser):
                     break
                 self.open.pop()
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", 0))
         self.tags += 1
         if tag in VOID_TAGS:
             return
-        region, aside = self.open[-1][1:] if self.open else (0, False)
-        new_aside = self.is_aside(tag, attrs)
+        region, outer = self.open[-1][1:] if self.open else (0, 0)
+        mark = self.mark(tag, attrs, outer)
         if tag in REGION_TAGS:
             self.regions.append((tag, region))
             region = len(self.regions) - 1
-        if new_aside or tag in REGION_TAGS:
-            self.open.append((tag, region, aside or new_aside))
+            if tag in ("main", "article") and mark != _DROPPED:
+                self.articles.append((region, mark))
+        if mark != outer or tag in REGION_TAGS or tag in ASIDE_TAGS or mark and tag in LINE_TAGS:
+            self.open.append((tag, region, mark))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -123,8 +172,9 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        mark = self.open[-1][2] if self.open else 0
+        if mark != _DROPPED:
+            self.text.append((data, mark))
 
 
 def _content_region(lines: list[tuple[str, int, int]], regions: list[tuple[str, int]]) -> int:
@@ -149,13 +199,14 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines()
+    if not lines:
         return ""
-    inside = {_content_region(page.lines, page.regions)}
+    inside = {_content_region(lines, page.regions)}
     for region, (_, parent) in enumerate(page.regions):
         if parent in inside:
             inside.add(region)
-    return "\n\n".join(text for text, _, region in page.lines if region in inside)
+    return "\n\n".join(text for text, _, region in lines if region in inside)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

@@ -24,6 +24,14 @@ def test_main_text():
     assert [html_text.main_text(t) for t in (None, "", "<nav>menu</nav>", "<p></p>", "<")] == ["", "", "", "", "<"]
 
 
+def test_names_of_wrappers_and_headings_do_not_hide_the_article():
+    article = '<h2 id="related-work">Related work</h2><p>A paragraph of the article, long enough to count.</p>'
+    want = "Related work\n\nA paragraph of the article, long enough to count."
+    for name in ("content has-sidebar", "post with-comments", "sidebar"):
+        assert html_text.main_text(f'<div class="{name}"><article>{article}</article></div>') == want
+        assert html_text.main_text(f'<body><div class="{name}">{article}</div><div class="site-footer">Us</div>') == want
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (None, None, None)], "page_id long, html string, text string")
     rows = html_text.extract_text(pages).collect()
