@@ -121,3 +121,31 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def count_true(c: Column | str) -> Column:
     """Number of rows where the boolean is true; NULL counts as false."""
     return F.count_if(F.coalesce(col_of(c), F.lit(False)))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: the sum of a number column, the same whatever order its rows come in; NULL without values.
+
+    Values are added as decimals with 15 places. Only where one is too large for that are they
+    added as doubles.
+    """
+    c = col_of(c)
+    decimal = c.try_cast("decimal(38,15)")
+    exact = F.when(F.count(decimal) == F.count(c), F.try_sum(decimal).cast("double"))
+    return F.coalesce(exact, F.sum(c))
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Minutes, with fractions, from one wall-clock time to another; NULL when either is."""
+    span = (col_of(end) - col_of(start)).cast("interval second")
+    return span.cast("decimal(20,6)").cast("double") / F.lit(60)
+
+
+def hour_number(c: Column | str) -> Column:
+    """Whole hours from the start of 1970 to a wall-clock time."""
+    return F.floor(minutes_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c) / F.lit(60))
+
+
+def hour_from_number(c: Column | str) -> Column:
+    """The wall-clock hour that :func:`hour_number` turned into a number."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=col_of(c).cast("int"))

@@ -140,13 +140,13 @@ def error_budget_cuts(flagged: DataFrame, group_cols: Sequence[str], max_errors:
 # Dimensions
 
 
-def date_members(accepted: DataFrame) -> DataFrame:
-    """Distinct creation dates of the accepted rows, with their calendar attributes."""
-    dates = accepted.select(F.to_date("trip_creation_time").alias("full_date")).distinct()
-    return with_date_attributes(dates)
+def date_members(accepted: DataFrame, *by: str) -> DataFrame:
+    """Distinct creation dates of the accepted rows (per value of ``by``), with their calendar attributes."""
+    dates = accepted.select(F.to_date("trip_creation_time").alias("full_date"), *by).distinct()
+    return with_date_attributes(dates, *by)
 
 
-def with_date_attributes(dates: DataFrame) -> DataFrame:
+def with_date_attributes(dates: DataFrame, *by: str) -> DataFrame:
     """Day, month, year, full English weekday name and a Saturday/Sunday flag for ``full_date``."""
     d = F.col("full_date")
     return dates.select(
@@ -156,10 +156,11 @@ def with_date_attributes(dates: DataFrame) -> DataFrame:
         F.year(d).alias("year"),
         F.date_format(d, "EEEE").alias("day_of_week"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        *by,
     )
 
 
-def location_members(accepted: DataFrame) -> DataFrame:
+def location_members(accepted: DataFrame, *by: str) -> DataFrame:
     """Distinct (code, name, role) members: each accepted row gives a Source and a Destination member."""
     roles = F.array(
         F.struct(
@@ -173,12 +174,18 @@ def location_members(accepted: DataFrame) -> DataFrame:
             F.lit(DESTINATION_ROLE).alias("type"),
         ),
     )
-    return accepted.select(F.inline(roles)).distinct()
+    return accepted.select(F.inline(roles), *by).distinct()
 
 
-def vehicle_members(accepted: DataFrame) -> DataFrame:
+def vehicle_members(accepted: DataFrame, *by: str) -> DataFrame:
     """The default vehicle type when there is at least one accepted row, else no rows."""
-    return accepted.select(F.lit(DEFAULT_VEHICLE_TYPE).alias("vehicle_type")).distinct()
+    return accepted.select(F.lit(DEFAULT_VEHICLE_TYPE).alias("vehicle_type"), *by).distinct()
+
+
+def members_by_first_file(members: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """One row per member with the first ``feed_file`` that uses it, from members per file and ``_file_pos``."""
+    attributes = [c for c in members.columns if c not in (*natural_key, "feed_file", "_file_pos")]
+    return members.groupBy(*natural_key, *attributes).agg(F.min_by("feed_file", "_file_pos").alias("feed_file"))
 
 
 def _hashed_id(key_cols: Sequence[str], salt: int):

@@ -352,3 +352,40 @@ def recent_route_trips(trips: DataFrame, route: str | None = None, k: int = 10)
         .limit(k)
     )
 
+
+
+# Item that each grouped summary is about, and the column it comes from.
+SUMMARY_ITEMS = {
+    "date": "full_date",
+    "weekday": "day_of_week",
+    "route_type": "route_type",
+    "vehicle_type": "vehicle_type",
+    "route": "route",
+}
+
+
+def item_summaries(trips: DataFrame, threshold: float = 30) -> DataFrame:
+    """Trips, mean deviation, cutoffs and late trips in total and per date, weekday, type, vehicle and route.
+
+    All six reports come from one pass over the trips. ``item`` is the group's value as text,
+    ``all`` in the report ``total``.
+    """
+    columns = list(SUMMARY_ITEMS.values())
+    everything = 2 ** len(columns) - 1
+    report, item = F.when(F.col("grouping") == everything, "total"), F.when(F.col("grouping") == everything, "all")
+    for place, (name, column) in enumerate(SUMMARY_ITEMS.items()):
+        # Spark sets one bit for each column that a row is not grouped by, the first column's the highest.
+        only = F.col("grouping") == everything - 2 ** (len(columns) - 1 - place)
+        report, item = report.when(only, name), item.when(only, F.col(column).cast("string"))
+    return (
+        trips.groupingSets([[], *[[c] for c in columns]], *columns)
+        .agg(
+            F.grouping_id().alias("grouping"),
+            F.count(F.lit(1)).alias("trip_count"),
+            F.avg("time_deviation").alias("avg_deviation"),
+            count_true("is_cutoff").alias("cutoff_count"),
+            F.count_if(F.col("time_deviation") > F.lit(threshold)).alias("late_count"),
+        )
+        .where("trip_count > 0")
+        .select(report.alias("report"), item.alias("item"), "trip_count", "avg_deviation", "cutoff_count", "late_count")
+    )

@@ -20,7 +20,7 @@ from freightlens.operators.views import Star
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
 from freightlens.session import new_work_dir
 from freightlens.sources.files import read_clean_csv, replace_staging_table, write_clean_csv
-from freightlens.sources.store import StarStore
+from freightlens.sources.store import PART_COLUMN, StarStore
 from freightlens.sources.tables import read_feed, read_star
 
 # ---------------------------------------------------------------------------
@@ -55,11 +55,12 @@ def load_feed_job(
     ``per_file=True`` every feed file is its own load, taken in order of arrival
     then name, each with its own budget and seeing the star as the earlier files
     left it; the files are still processed together, in one set of Spark jobs, and
-    a trip belongs to the first file that has an accepted row for it.
+    a trip belongs to the first file that has an accepted row for it. The files are then
+    published one by one in that order: a stop leaves the first of them loaded, and those only.
 
     Order of writes: rejected rows to the quarantine table, new dimension members,
     the appended trips (journal, then facts), and last the report rows, which mark
-    the run done. Every write replaces the run's own earlier output and every
+    the run, or each file of it, done. Every write replaces the run's own earlier output and every
     comparison excludes it, so rerunning a run after a crash gives the same tables,
     and loading the same feed again as a new run adds nothing.
 
@@ -92,18 +93,20 @@ def load_feed_job(
     kept = marked.where(F.col("_in_budget"))
     accepted = loading.accepted_rows(kept)
 
-    store.write_run("quarantine", loading.rejected_rows(kept, with_file=True), run_id)
-    write_new_members(store, existing, accepted, run_id)
+    part = F.col("feed_file") if per_file else F.lit("")
+
+    store.write_run("quarantine", loading.rejected_rows(kept, with_file=True).withColumn(PART_COLUMN, part), run_id)
+    write_new_members(store, existing, accepted, run_id, per_file)
 
     current = store.star_during(run_id)
     first = loading.first_row_per_trip(accepted, order_cols=("_file_pos", "ingest_seq"), extra_cols=("feed_file",))
     appended = loading.new_trips(first, existing.fact_trips)
     keyed = loading.keyed_first_rows(appended, current.dim_date, current.dim_location, current.dim_vehicles)
-    store.write_run("trip_journal", keyed, run_id)
+    store.write_run("trip_journal", keyed.withColumn(PART_COLUMN, part), run_id)
     journal = store.read_run("trip_journal", run_id)
-    store.write_run("fact_trips", loading.project_fact(journal), run_id)
+    store.write_run("fact_trips", journal.withColumn(PART_COLUMN, part), run_id)
 
-    group = ["feed_file"] if per_file else []
+    group = ["feed_file", "_file_pos"] if per_file else []
     rejected = F.col("reject_reason").isNotNull()
     totals = marked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -125,23 +128,37 @@ def load_feed_job(
         "errors",
         (F.col("_accepted") - n_inserted).alias("skipped"),
         (n_inserted + F.col("errors")).alias("processed"),
+        part.alias(PART_COLUMN),
+        *group[1:],
     )
-    store.write_run("load_runs", report, run_id)
+    if per_file:
+        store.publish_parts(report, "_file_pos", run_id)
+    else:
+        store.write_run("load_runs", report, run_id)
     return store.read_run("load_runs", run_id)
 
 
-def write_new_members(store: StarStore, existing: Star, accepted: DataFrame, run_id: str) -> None:
+def write_new_members(
+    store: StarStore, existing: Star, accepted: DataFrame, run_id: str, per_file: bool = False
+) -> None:
     """Writes the dimension members the accepted rows add, as run ``run_id`` of each dimension.
 
+    With ``per_file`` a member is published with the first feed file that uses it.
+
     Candidate ids are hashes of the natural key; one job then checks all three
     dimensions for an id used twice, and only a dimension with a clash is written
     again with ids that are checked one salt at a time.
     """
+    by = ("feed_file", "_file_pos") if per_file else ()
     members = {
-        "dim_date": loading.date_members(accepted),
-        "dim_location": loading.location_members(accepted),
-        "dim_vehicles": loading.vehicle_members(accepted),
+        "dim_date": loading.date_members(accepted, *by),
+        "dim_location": loading.location_members(accepted, *by),
+        "dim_vehicles": loading.vehicle_members(accepted, *by),
     }
+    if per_file:
+        for name, (key, _) in loading.DIMENSION_KEYS.items():
+            first = loading.members_by_first_file(members[name], key)
+            members[name] = first.withColumnRenamed("feed_file", PART_COLUMN)
     stored = existing.tables()
     for name, (key, id_col) in loading.DIMENSION_KEYS.items():
         fresh = loading.missing_members(stored[name], members[name], key)
@@ -164,9 +181,9 @@ def incremental_load_job(
 
     Each file is cleaned on its own (repeats inside the file removed) and loaded with
     its own error budget into the star as the earlier files left it. Files whose
-    report row is stored are done and skipped; the rest are loaded in runs of
-    ``files_per_run`` files (all of them by default), each run committed before
-    the next. A run is named after the files it loads, so a later call never writes
+    report row is stored are done and skipped; the rest are worked out together, in runs of
+    ``files_per_run`` files (all of them by default), and published file by file, so that
+    the next call carries on at the first file not done. A run is named after the files it loads, so a later call never writes
     over a finished run, and readers see finished runs only: what a stopped run left
     behind stays out of sight, and its files are loaded again. Returns one report row per feed file.
     """

@@ -5,14 +5,20 @@ sub-folder ``run=<run_id>`` with overwrite, so running the same run again (after
 crash, say) replaces its partial output instead of adding to it, and rows of other
 runs are never touched. Tables can sit on top of read-only stored tables (the
 warehouse as earlier loads left it), which are read in place rather than copied.
+
+Readers see a row once the report row of its load is stored. A run that loads several feed files
+can publish them one after another: each row carries the file it belongs to, and
+the files' report rows are moved into place in order.
+
+``compact`` merges the files of finished runs into a new version of every table. Readers take the
+latest complete version and the runs after it, so a stop at any point leaves a usable warehouse.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -60,15 +66,30 @@ STORE_SCHEMAS = {
 }
 
 RUN_COLUMN = "run"
+# Feed file whose report row makes a row visible; empty in a run that is published as a whole.
+PART_COLUMN = "load_part"
+
+# Rows of one file of a compacted table.
+ROWS_PER_FILE = 2_000_000
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none when there is no such folder."""
+    files, location = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(location)) if files.exists(location) else []
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    files, location = _file_system(spark, target)
+    files.mkdirs(location.getParent())
+    if not files.rename(_file_system(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 @dataclass
@@ -78,29 +99,51 @@ class StarStore:
     spark: SparkSession
     root: str
     base: Star | None = None
-    _ready: set = field(default_factory=set)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def run_path(self, name: str, run_id: str) -> str:
+        return os.path.join(self.path(name), f"{RUN_COLUMN}={run_id}")
+
+    def version_path(self, version: int, name: str) -> str:
+        return os.path.join(self.root, "compacted", f"{version:08d}", name)
+
+    def latest_version(self) -> tuple[int, set[str]]:
+        """Number of the latest complete compacted version (0 before the first) and the runs that it holds."""
+        for name in reversed(folder_names(self.spark, os.path.join(self.root, "compacted"))):
+            runs = self.version_path(int(name), "runs")
+            if "_SUCCESS" in folder_names(self.spark, runs):
+                return int(name), {r[0] for r in self.spark.read.parquet(runs).collect()}
+        return 0, set()
+
     def read_runs(self, name: str) -> DataFrame:
-        """Rows this store wrote to the table, with the ``run`` that wrote each; empty before the first write."""
-        schema = StructType(STORE_SCHEMAS[name].fields + [StructField(RUN_COLUMN, StringType())])
-        if name not in self._ready:
-            if not table_exists(self.spark, self.path(name)):
-                return self.spark.createDataFrame([], schema)
-            self._ready.add(name)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        """Rows this store wrote to the table, with the run and part each belongs to; empty before the first write."""
+        own = STORE_SCHEMAS[name].fields + [StructField(PART_COLUMN, StringType())]
+        schema = StructType(own + [StructField(RUN_COLUMN, StringType())])
+        version, merged = self.latest_version()
+        folders = [f for f in folder_names(self.spark, self.path(name)) if f.startswith(f"{RUN_COLUMN}=")]
+        later = [os.path.join(self.path(name), f) for f in folders if f.partition("=")[2] not in merged]
+        tables = []
+        if version:
+            tables.append(self.spark.read.schema(schema).parquet(self.version_path(version, name)))
+        if later:
+            tables.append(self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*later))
+        if not tables:
+            return self.spark.createDataFrame([], schema)
+        return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+
+    def finished_runs(self, name: str) -> DataFrame:
+        """The rows of :meth:`read_runs` whose load is finished; what a stopped load left behind is not seen."""
+        runs = self.read_runs(name).fillna("", [PART_COLUMN])
+        if name == "load_runs":
+            return runs
+        finished = self.read_runs("load_runs").fillna("", [PART_COLUMN]).select(RUN_COLUMN, PART_COLUMN).distinct()
+        return runs.join(finished, [RUN_COLUMN, PART_COLUMN], "left_semi")
 
     def read(self, name: str, exclude_run: str | None = None) -> DataFrame:
-        """The whole table: stored base rows plus the rows of every finished run (except ``exclude_run``).
-
-        A run is finished once its report row is stored, so what a stopped load left behind is not seen.
-        """
-        runs = self.read_runs(name)
-        if name != "load_runs":
-            finished = self.read_runs("load_runs").select(RUN_COLUMN).distinct()
-            runs = runs.join(finished, RUN_COLUMN, "left_semi")
+        """The whole table: stored base rows plus the rows of every finished load (except run ``exclude_run``)."""
+        runs = self.finished_runs(name)
         if exclude_run is not None:
             runs = runs.where(F.col(RUN_COLUMN) != F.lit(exclude_run))
         cols = STORE_SCHEMAS[name].fieldNames()
@@ -110,14 +153,36 @@ class StarStore:
         return out
 
     def read_run(self, name: str, run_id: str) -> DataFrame:
-        return self.read_runs(name).where(F.col(RUN_COLUMN) == F.lit(run_id)).drop(RUN_COLUMN)
+        """What run ``run_id`` wrote to the table, finished or not."""
+        path = self.run_path(name, run_id)
+        if not folder_names(self.spark, path):
+            return self.spark.createDataFrame([], STORE_SCHEMAS[name])
+        return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(path)
 
     def write_run(self, name: str, df: DataFrame, run_id: str) -> None:
-        """Writes ``df`` as run ``run_id`` of the table, replacing what an earlier attempt of that run wrote."""
-        cols = STORE_SCHEMAS[name].fieldNames()
-        target = os.path.join(self.path(name), f"{RUN_COLUMN}={run_id}")
-        df.select(*cols).write.mode("overwrite").parquet(target)
-        self._ready.add(name)
+        """Writes ``df`` as run ``run_id`` of the table, replacing what an earlier attempt of that run wrote.
+
+        Rows without a ``load_part`` are published with the whole run.
+        """
+        if PART_COLUMN not in df.columns:
+            df = df.withColumn(PART_COLUMN, F.lit(""))
+        df.select(*STORE_SCHEMAS[name].fieldNames(), PART_COLUMN).write.mode("overwrite").parquet(self.run_path(name, run_id))
+
+    def publish_parts(self, reports: DataFrame, order_column: str, run_id: str) -> None:
+        """Stores the report row of each part of run ``run_id`` in the order of ``order_column``, one by one.
+
+        The rows are written aside in one job. Moving one into place publishes its part.
+        """
+        aside = self.work_path(run_id, "load_runs")
+        columns = (*STORE_SCHEMAS["load_runs"].fieldNames(), PART_COLUMN, order_column)
+        reports.select(*columns).write.mode("overwrite").partitionBy(order_column).parquet(aside)
+        parts = {f.partition("=")[2]: f for f in folder_names(self.spark, aside) if "=" in f}
+        for number in sorted(parts, key=int):
+            folder = os.path.join(aside, parts[number])
+            for file in folder_names(self.spark, folder):
+                if file.endswith(".parquet"):
+                    target = os.path.join(self.run_path("load_runs", run_id), f"{int(number):08d}-{file}")
+                    move_file(self.spark, os.path.join(folder, file), target)
 
     def star(self, exclude_run: str | None = None) -> Star:
         return Star(**{name: self.read(name, exclude_run) for name in STAR_SCHEMAS})
@@ -137,3 +202,37 @@ class StarStore:
             self.read_runs("load_runs").where(F.col("feed_file").isNotNull()).select("feed_file").distinct().collect()
         )
         return {r[0] for r in rows}
+
+    def file_count(self, name: str) -> int:
+        """Data files that a reader of the whole table opens."""
+        stored = [] if self.base is None or name not in STAR_SCHEMAS else self.base.tables()[name].inputFiles()
+        return len(stored) + len(self.read_runs(name).inputFiles())
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Merges the files of all finished runs into a new version of every table.
+
+        The number of files follows from the number of rows. The new version counts only after every
+        table in it was read back and found equal; the old files stay where they are but are no
+        longer read. Without new runs nothing is done.
+        """
+        version, merged = self.latest_version()
+        finished = {r[0] for r in self.read_runs("load_runs").select(RUN_COLUMN).distinct().collect()}
+        if finished == merged:
+            return
+        for name in STORE_SCHEMAS:
+            rows = self.finished_runs(name).where(F.col(RUN_COLUMN).isin(*finished))
+            rows = rows.select(*STORE_SCHEMAS[name].fieldNames(), PART_COLUMN, RUN_COLUMN)
+            before = _fingerprint(rows)
+            files = max(1, -(-before["n"] // rows_per_file))
+            target = self.version_path(version + 1, name)
+            rows.repartition(files).write.mode("overwrite").parquet(target)
+            if _fingerprint(self.spark.read.schema(rows.schema).parquet(target)) != before:
+                raise RuntimeError(f"the merged files of {name} differ from those of its runs")
+        runs = self.spark.createDataFrame([(run,) for run in sorted(finished)], f"{RUN_COLUMN} string")
+        runs.coalesce(1).write.mode("overwrite").parquet(self.version_path(version + 1, "runs"))
+
+
+def _fingerprint(rows: DataFrame) -> dict:
+    """Number of rows and the sum of their hashes, which doesn't depend on their order."""
+    row = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    return rows.agg(F.count(F.lit(1)).alias("n"), F.sum(row.cast("decimal(38,0)")).alias("hash")).first().asDict()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.operators import cleaning, loading
-from freightlens.plans import dashboard, etl, sql
+from freightlens.plans import dashboard, etl, sql, trips, warehouse
 from freightlens.sources.tables import read_feed, read_star
 from tests.conftest import assert_same_rows, data_root, duck_over
 
@@ -34,13 +34,15 @@ ORDERED = {
     "hub_load_share",
     "feed_to_busiest_routes",
     "quarantine_by_file",
+    "centre_wait_times",
 }
 
-BATCH_QUERIES = [n for n in sql.available() if hasattr(etl, n) or hasattr(dashboard, n)]
+JOBS = (etl, dashboard, trips, warehouse)
+BATCH_QUERIES = [n for n in sql.available() if any(hasattr(module, n) for module in JOBS)]
 
 
 def _query(name):
-    return getattr(etl, name, None) or getattr(dashboard, name)
+    return next(getattr(module, name) for module in JOBS if hasattr(module, name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -55,7 +57,8 @@ def test_query_matches_its_sql(spark, name, scale):
 def test_every_batch_query_has_sql_or_a_property_test():
     without_sql = {"build_dim_date", "build_dim_location", "build_dim_vehicles", "extend_dim_date",
                    "extend_dim_location", "resolve_fact_keys", "segment_factor_sample",
-                   "distance_time_sample", "approx_numeric_summary", "dashboard_refresh"}
+                   "distance_time_sample", "approx_numeric_summary", "dashboard_refresh",
+                   "leg_time_forecast", "centre_delay_effects"}
     assert not without_sql & set(BATCH_QUERIES)
 
 
