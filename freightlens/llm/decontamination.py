@@ -13,8 +13,8 @@ lower-cased words are looked up too. These find copied passages in any case.
 A document contains an item when at least half of the item's windows are found, either as
 templates with consistent values or as plain words. Templates with fewer than four literal words are not looked up, as they
 would match by chance; their plain words are. An item shorter than one window is looked up whole,
-by its plain words. Null and empty texts
-contain nothing and are contained nowhere.
+by its plain words; one of fewer than three words is too common a phrase to tell a copy by and
+is never found. Null and empty texts contain nothing and are contained nowhere.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from freightlens.sources.tables import read_table
 
 WINDOW = 8
 LEAST_LITERALS = 4
+SHORTEST_ITEM = 3
 LEAST_COVERAGE = 0.5
 
 # Benchmark windows broadcast at a time; a larger benchmark is searched in several blocks.
@@ -58,23 +59,25 @@ def _words(marked) -> F.Column:
     return F.split(marked, rf"[^\p{{L}}\p{{N}}{_MARKS}]+", -1)
 
 
-def _template(marked) -> F.Column:
-    return _words(F.regexp_replace(marked, rf"([{_MARKS}])[\p{{L}}\p{{N}}]+", "$1"))
+def _is_slot(word) -> F.Column:
+    return word < "\x04"
 
 
-def _plain(marked) -> F.Column:
-    return _words(F.regexp_replace(marked, rf"[{_MARKS}]", ""))
+def _template(words: str) -> F.Column:
+    """A hash of each word, with only the kind of a name, number or unit."""
+    return F.transform(words, lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
 
 
-def _windows(words: str, length: int = WINDOW) -> F.Column:
-    """Where each run of ``length`` words in a column begins, and its hash; none for shorter texts."""
-    last = F.size(words) - length + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, length)).alias("window")))
+def _plain(words: str) -> F.Column:
+    """A hash of each word as it stands in the text."""
+    return F.transform(words, lambda w: F.xxhash64(F.when(_is_slot(w), F.substr(w, F.lit(2))).otherwise(w)))
 
 
-def _is_slot(word) -> F.Column:
-    return word < "\x04"
+def _windows(hashes: str, length: int = WINDOW) -> F.Column:
+    """Where each run of ``length`` word hashes in a column begins, and its hash; none for shorter texts."""
+    last = F.size(hashes) - length + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i, length)).alias("window")))
 
 
 def benchmark_windows(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -82,15 +85,13 @@ def benchmark_windows(items: DataFrame, id_column: str = "item_id", text_column:
 
     Columns: ``item``, ``plain``, ``at``, ``window``, its ``words``, and ``n_windows`` of the item and kind.
     """
-    marked = items.select(F.col(id_column).alias("item"), _marked(F.col(text_column)).alias("marked"))
-    split = marked.select(
-        "item", _words(F.col("marked")).alias("words"), _template(F.col("marked")).alias("template"), _plain(F.col("marked")).alias("plain_words")
-    )
+    marked = items.select(F.col(id_column).alias("item"), _words(_marked(F.col(text_column))).alias("words"))
+    split = marked.select("item", "words", _template("words").alias("template"), _plain("words").alias("plain_words"))
     kinds = [
         split.select("item", F.lit(plain).alias("plain"), "words", F.inline(_windows(column)))
         for plain, column in ((False, "template"), (True, "plain_words"))
     ]
-    whole = split.where((F.size("words") < WINDOW) & (F.array_join("plain_words", "") != "")).select(
+    whole = split.where(F.size("words").between(SHORTEST_ITEM, WINDOW - 1)).select(
         "item", F.lit(True).alias("plain"), "words", F.lit(1).alias("at"), F.xxhash64("plain_words").alias("window")
     )
     words = reduce(DataFrame.unionByName, [*kinds, whole]).withColumn("words", F.slice("words", F.col("at"), WINDOW))
@@ -103,9 +104,10 @@ def _search(docs: DataFrame, windows: DataFrame, short: list[int]) -> DataFrame:
 
     ``short`` has the lengths of items below one window. The document's words are only cut out for windows that were found.
     """
-    split = docs.withColumn("template", _template(F.col("marked"))).withColumn("plain_words", _plain(F.col("marked")))
+    split = docs.withColumn("split", _words(F.col("marked")))
+    hashed = split.select("id", "key", "marked", _template("split").alias("template"), _plain("split").alias("plain_words"))
     runs = F.concat(_windows("template"), *(_windows("plain_words", length) for length in (WINDOW, *short)))
-    looked_up = split.select("id", "key", "marked", F.inline(runs).alias("from", "window"))
+    looked_up = hashed.select("id", "key", "marked", F.inline(runs).alias("from", "window"))
     found = looked_up.join(F.broadcast(windows), "window")
     slots = ~F.col("plain") & (F.size(F.filter("words", _is_slot)) > 0)
     theirs = F.when(slots, F.slice(_words(F.col("marked")), F.col("from"), WINDOW))

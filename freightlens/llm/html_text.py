@@ -6,7 +6,11 @@ name or by their class, id and role, unless the element so named holds the page'
 or nearly all of its text. The others get the ratio of their text to
 their tags; the ratios are smoothed with a Gaussian, and lines above one standard deviation
 mark where the content is. The region that holds these lines is returned whole, so that its
-headings and short paragraphs stay.
+headings and short paragraphs stay. Unless that is a marked article, lines elsewhere on the page
+stay too, except those made of links: a title or a short section often stands outside.
+
+A form that holds the page's paragraphs is the page itself, and a menu that was never closed ends
+where text begins.
 
 A null or empty page, or one without content, gives an empty text.
 """
@@ -37,7 +41,7 @@ REGION_TAGS = set("html body main article section div table tbody tr td blockquo
 
 # Elements whose text is never part of the article.
 ASIDE_TAGS = set(
-    "aside button datalist dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button datalist dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
 
@@ -51,10 +55,13 @@ ASIDE_WORDS = set(
 
 # Words that may stand beside those in a name, as in "site-footer"; "has-sidebar" names something else.
 PLACE_WORDS = set(
-    "area bar block bottom box container inner left list main outer page primary right secondary section site top "
-    "wrap wrapper".split()
+    "area bar block bottom box container inner left list main outer page primary reader readers right secondary "
+    "section site slot top unit user users visitor visitors wrap wrapper zone".split()
 )
 
+# Elements that don't stand in a menu, so a menu still open there has ended.
+TEXT_TAGS = set("article footer h1 main p section".split())
+
 # Page headers, unless they stand inside the article.
 HEADER_WORDS = {"header", "masthead"}
 
@@ -76,14 +83,17 @@ class _Lines(HTMLParser):
         self.regions: list[tuple[str, int]] = [("page", -1)]  # tag and parent of each region
         self.marks = [0]  # the mark around each element set aside by name; 0 is the page
         self.articles: list[tuple[int, int]] = []  # region and mark
-        self.pieces: list[tuple[list[tuple[str, int]], int, int]] = []  # text with marks, tags, region
+        self.pieces: list[tuple[list[tuple[str, int]], int, int, int]] = []  # text with marks, tags, region, linked
         self.text: list[tuple[str, int]] = []
         self.tags = 0
+        self.in_link = False
+        self.linked = 0  # characters of the line that stand in links
+        self.forms: dict[int, bool] = {}  # mark of each form, and whether it holds a paragraph
 
     def end_line(self):
         if any(text.strip() for text, _ in self.text):
-            self.pieces.append((self.text, self.tags, self.open[-1][1] if self.open else 0))
-        self.text, self.tags = [], 0
+            self.pieces.append((self.text, self.tags, self.open[-1][1] if self.open else 0, self.linked))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def around(self, mark: int) -> set[int]:
         """The mark and those around it."""
@@ -93,12 +103,12 @@ class _Lines(HTMLParser):
             mark = self.marks[mark]
         return found
 
-    def lines(self) -> list[tuple[str, int, int]]:
-        """Text, number of tags and region of each line that is not set aside."""
+    def lines(self) -> list[tuple[str, int, int, bool]]:
+        """Text, number of tags and region of each line that is not set aside, and whether it is made of links."""
         kept = {0}
         if len(self.marks) > 1:
             by_region, by_mark = [0] * len(self.regions), [0] * len(self.marks)
-            for pieces, _, region in self.pieces:
+            for pieces, _, region, _ in self.pieces:
                 for text, mark in pieces:
                     by_region[region] += len(text.strip())
                     by_mark[mark] += len(text.strip())
@@ -108,12 +118,13 @@ class _Lines(HTMLParser):
             if self.articles and all(mark for _, mark in self.articles):
                 kept = self.around(max(self.articles, key=lambda article: by_region[article[0]])[1])
             elif not self.articles:
-                kept.update(i for i, size in enumerate(by_mark) if size >= WHOLE_PAGE * by_mark[0])
+                whole = (i for i, size in enumerate(by_mark) if size >= WHOLE_PAGE * by_mark[0])
+                kept.update(i for i in whole if self.forms.get(i, True))
         lines = []
-        for pieces, tags, region in self.pieces:
+        for pieces, tags, region, linked in self.pieces:
             text = " ".join("".join(text for text, mark in pieces if mark in kept).split())
             if text:
-                lines.append((text, tags, region))
+                lines.append((text, tags, region, linked > len(text) / 2))
         return lines
 
     def mark(self, tag, attrs, outer: int) -> int:
@@ -122,6 +133,10 @@ class _Lines(HTMLParser):
             return _DROPPED
         if tag in ("html", "body", "main", "article"):
             return outer
+        if tag == "form":
+            self.marks.append(outer)
+            self.forms[len(self.marks) - 1] = False
+            return len(self.marks) - 1
         in_article = any(t in ("main", "article") for t, _, _ in self.open)
         if tag in HEADER_WORDS and not in_article or any(name == "hidden" for name, _ in attrs):
             return _DROPPED
@@ -142,8 +157,15 @@ class _Lines(HTMLParser):
                 if self.open[-1][0] == "head" and tag == "title":
                     break
                 self.open.pop()
+            if tag in TEXT_TAGS:
+                menus = [i for i, (name, _, _) in enumerate(self.open) if name in ("menu", "nav")]
+                del self.open[menus[0] if menus else len(self.open) :]
+                if tag == "p" and self.open and (around := self.open[-1][2]) != _DROPPED:
+                    self.forms.update((mark, True) for mark in self.around(around) if mark in self.forms)
         elif tag == "br":
             self.text.append((" ", 0))
+        elif tag == "a":
+            self.in_link = True
         self.tags += 1
         if tag in VOID_TAGS:
             return
@@ -165,6 +187,8 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag):
         if tag in LINE_TAGS:
             self.end_line()
+        elif tag == "a":
+            self.in_link = False
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
@@ -175,15 +199,19 @@ class _Lines(HTMLParser):
         mark = self.open[-1][2] if self.open else 0
         if mark != _DROPPED:
             self.text.append((data, mark))
+            self.linked += self.in_link * len(data.strip())
 
 
-def _content_region(lines: list[tuple[str, int, int]], regions: list[tuple[str, int]]) -> int:
+def _content_region(lines: list[tuple[str, int, int, bool]], regions: list[tuple[str, int]]) -> int:
     """The region that holds the lines with a high smoothed ratio of text to tags."""
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratio = np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines])
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), _KERNEL, mode="valid")
     content = smooth > min(ratio.std(), smooth.max() / 2)
+    of_links = np.array([links for _, _, _, links in lines])
+    if (content & ~of_links).any():
+        content &= ~of_links
     held = np.zeros(len(regions))
-    for (text, _, region), chosen in zip(lines, content):
+    for (text, _, region, _), chosen in zip(lines, content):
         held[region] += len(text) * chosen
     for region in range(len(regions) - 1, 0, -1):  # parents have smaller numbers
         held[regions[region][1]] += held[region]
@@ -202,11 +230,13 @@ def main_text(html: str | None) -> str:
     lines = page.lines()
     if not lines:
         return ""
-    inside = {_content_region(lines, page.regions)}
+    content = _content_region(lines, page.regions)
+    anywhere = page.regions[content][0] not in ("article", "main")
+    inside = {content}
     for region, (_, parent) in enumerate(page.regions):
         if parent in inside:
             inside.add(region)
-    return "\n\n".join(text for text, _, region in lines if region in inside)
+    return "\n\n".join(text for text, _, region, links in lines if region in inside or anywhere and not links)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

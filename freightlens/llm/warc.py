@@ -8,7 +8,8 @@ the magic too. A candidate's header says where its successor starts. Within each
 file, tasks shorten these chains to the point where they leave the block; pointer jumping
 from the start of the file then tells where the true chain enters each block, and only
 records on that chain are kept. A file is thus read by as many tasks as it has blocks, and
-no task holds a whole file. Records after a damaged header are not reached.
+no task holds a whole file. A chain that ends before its file does is an error, since records
+after the damage would be lost.
 
 A null html counts as an empty payload. A null id is written as an empty one and read back
 as null; it never wins over other ids. Rows that repeat both id and payload give one
@@ -17,6 +18,8 @@ response, the rest revisit it. An empty table gives an archive without records.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ MAGIC = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _END
 _ID = "urn:page:"
+# What a revisit record says it has in common with the one it refers to.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _LINK_SCHEMA = "file string, block long, seq long, offset long, successor long, leaves long"
 _TRUE_SCHEMA = "file string, block long, seq long, offset long, successor long"
@@ -40,16 +45,18 @@ def payload_digest(data) -> F.Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record(kind: str, refers_to, block) -> F.Column:
+def _record(kind: str, date: str, refers_to, block) -> F.Column:
     """The text of one record up to, not including, the empty lines that end it."""
     uri = F.regexp_replace(F.col("url"), r"[\x00-\x20\x7F]", "%20")
     fields = [
         F.lit(f"{MAGIC}WARC-Type: {kind}"),
         F.concat(F.lit(f"WARC-Record-ID: <{_ID}"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), uri),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("WARC-Payload-Length: "), F.col("size").cast("string")),
         F.concat(F.lit(f"WARC-Refers-To: <{_ID}"), refers_to.cast("string"), F.lit(">")),
+        F.lit(f"WARC-Profile: {_SAME_PAYLOAD}" if kind == "revisit" else None).cast("string"),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
@@ -63,11 +70,14 @@ def write_archives(
     url_column: str = "url",
     html_column: str = "html",
     revisit_from: int = 0,
+    crawled_at: datetime | None = None,
 ) -> None:
     """Writes one record per page under ``path``, an archive per task.
 
-    Payloads of fewer than ``revisit_from`` bytes are always stored as responses.
+    Payloads of fewer than ``revisit_from`` bytes are always stored as responses. All records have
+    the date ``crawled_at``, by default the present time.
     """
+    date = (crawled_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_column), F.lit(""))
     rows = pages.select(
         F.col(id_column).alias("id"),
@@ -85,8 +95,8 @@ def write_archives(
     )
     joined = rows.join(written(shared, "shared-payloads"), F.col("digest") == F.col("shared_digest"), "left")
     is_shared, is_kept = F.col("shared_digest").isNotNull(), F.col("id").eqNullSafe(F.col("keep"))
-    response = _record("response", F.lit(None), F.concat(F.lit(_HTTP), F.col("html")))
-    revisit = _record("revisit", F.coalesce(F.col("keep").cast("string"), F.lit("")), F.lit(_HTTP))
+    response = _record("response", date, F.lit(None), F.concat(F.lit(_HTTP), F.col("html")))
+    revisit = _record("revisit", date, F.coalesce(F.col("keep").cast("string"), F.lit("")), F.lit(_HTTP))
     # Rows that repeat the id and payload of a response are numbered, and the first is the response.
     place = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
     kept = joined.where(is_shared & is_kept)
@@ -235,8 +245,17 @@ def _split_records(spark: SparkSession, path: str, split: DataFrame) -> DataFram
     return _with_payload(whole)
 
 
+def _require_whole_chains(pieces: DataFrame, found: DataFrame) -> None:
+    """Raises an error that names a file whose chain of records ends before the file does."""
+    sizes = pieces.groupBy("file").agg((F.sum(F.col("bytes") + len(MAGIC)) - len(MAGIC)).alias("size"))
+    ends = found.groupBy("file").agg(F.max("successor").alias("end"))
+    broken = sizes.join(ends, "file", "left").where(F.coalesce("end", F.lit(0)) != F.col("size")).first()
+    if broken:
+        raise ValueError(f"{broken['file']}: no sound record after byte {broken['end'] or 0} of {broken['size']}")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per true record under ``path``.
+    """One row per true record under ``path``. A damaged archive raises a ``ValueError``.
 
     Columns: ``record_id``, ``uri``, ``record_type``, ``refers_to``, ``payload_bytes`` and
     ``payload_digest``. The last two are taken from the payload itself where it is stored.
@@ -248,6 +267,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         links.groupBy("file", "block").cogroup(entries.groupBy("file", "block")).applyInPandas(_on_chain, _TRUE_SCHEMA)
     )
     found = written(chain.join(pieces, ["file", "block", "seq"]), "true-records")
+    _require_whole_chains(pieces, found)
     in_one_piece = F.col("offset") + len(MAGIC) + F.col("bytes") >= F.col("successor")
     columns = ["record_id", "uri", "record_type", "refers_to", "payload_bytes", "payload_digest"]
     records = found.where(in_one_piece).select(*columns)

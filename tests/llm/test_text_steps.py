@@ -53,6 +53,12 @@ def test_short_items_and_items_of_numbers_are_found(spark):
     assert sorted(map(tuple, found)) == [(0, 1), (0, 2)]
 
 
+def test_an_item_of_one_common_word_removes_nothing(spark):
+    items = spark.createDataFrame([(1, "Yes"), (2, "Yes, no.")], "item_id long, text string")
+    docs = _docs(spark, ["He said yes, no doubt.", "Yes", "yes no"])
+    assert decontamination.drop_contaminated(docs, items).count() == 3
+
+
 def test_each_version_of_an_item_in_a_document_counts(spark):
     item = "a train leaves with {} people and at the next stop {} more get on while {} of them get off again"
     items = spark.createDataFrame([(1, item.format(50, 20, 10))], "item_id long, text string")

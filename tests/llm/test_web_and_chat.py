@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.llm import chat, html_text, warc
@@ -32,6 +34,34 @@ def test_names_of_wrappers_and_headings_do_not_hide_the_article():
         assert html_text.main_text(f'<body><div class="{name}">{article}</div><div class="site-footer">Us</div>') == want
 
 
+LONG = "A paragraph of the article that is long enough to count as its content. " * 3
+
+
+def test_text_outside_the_main_block_stays():
+    want = f"Title\n\nIntro.\n\n{LONG.strip()}\n\n{LONG.strip()}"
+    assert html_text.main_text(f"<body><h1>Title</h1><p>Intro.</p><div><p>{LONG}</p><p>{LONG}</p></div>") == want
+    sections = f"<section><p>{LONG}</p><p>{LONG}</p></section><section><p>Short end.</p></section>"
+    assert html_text.main_text(f"<body>{sections}").endswith("\n\nShort end.")
+    links = '<div><a href="/">Home</a> | <a href="/b">About us</a></div>'
+    assert html_text.main_text(f"<body>{links}<div><p>{LONG}</p></div>{links}") == LONG.strip()
+
+
+def test_forms_around_the_page_and_open_menus():
+    page = f"<h1>Title</h1><p>{LONG}</p>"
+    want = f"Title\n\n{LONG.strip()}"
+    search = "<form><label>Search</label><input><button>Go</button></form>"
+    assert html_text.main_text(f"<body><form action='/'>{page}<select><option>x</select></form></body>") == want
+    assert html_text.main_text(f"<body>{search}{page}") == want and html_text.main_text(f"<body>{search}") == ""
+    assert html_text.main_text(f"<body><nav><ul><li><a href='/'>Home</a></ul>{page}") == want
+    for name in ("ad-slot", "user-comments"):
+        assert html_text.main_text(f"<body>{page}<div class='{name}'><p>Not the article.</p></div>") == want
+
+
+def test_a_very_long_page_comes_back_whole():
+    text = "word " * 200_000 + "end"
+    assert html_text.main_text(f"<body><nav>menu</nav><p>{text}</p>") == text
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (None, None, None)], "page_id long, html string, text string")
     rows = html_text.extract_text(pages).collect()
@@ -82,6 +112,26 @@ def test_small_payloads_are_not_revisited(spark):
     assert warc.read_archives(spark, empty).count() == 0
 
 
+def test_archives_have_the_required_fields_and_damage_is_an_error(spark):
+    path, damaged = new_work_dir(spark, "test-fields"), new_work_dir(spark, "test-damaged")
+    pages = spark.createDataFrame([(i, "u", f"page {i // 2}") for i in range(6)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), path, crawled_at=datetime(2025, 3, 10, 8, tzinfo=UTC))
+    text = "".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+    records = [record.partition("\r\n\r\n")[0] for record in text.split(warc.MAGIC)[1:]]
+    assert len(records) == 6
+    for header in records:
+        fields = dict(line.split(": ", 1) for line in header.split("\r\n"))
+        assert {"WARC-Type", "WARC-Record-ID", "Content-Length"} <= set(fields)
+        assert fields["WARC-Date"] == "2025-03-10T08:00:00Z"
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+    # Text corrupted for the test: the third record claims another length.
+    third = text.index("Content-Length: ", text.index(records[2])) + len("Content-Length: ")
+    text = (text[:third] + "9" + text[third:]).removesuffix("\r\n\r\n")
+    spark.createDataFrame([(text,)], "value string").write.option("lineSep", "\r\n\r\n").text(damaged)
+    with pytest.raises(ValueError, match="no sound record"):
+        warc.read_archives(spark, damaged)
+
+
 def test_chats_round_trip(spark):
     # Made-up turns whose texts and roles look like control strings.
     turns = [
