@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.operators import alerts, quality, reports, sampling, views
 from freightlens.operators.views import Star
-from freightlens.session import new_work_dir
+from freightlens.session import new_work_dir, written
 from freightlens.sources.tables import read_star
 
 # Filters the filtered-trips report is checked with: two weeks of full-truck trips.
@@ -169,7 +169,8 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.numeric_summary(_view(spark, data_dir))
+    """The exact summary reads its five columns several times, so they are written once, without the joins."""
+    return quality.numeric_summary(written(_view(spark, data_dir).select(*quality.SUMMARY_MEASURES), "measures"))
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def load_feed_job(
 
     current = store.star_during(run_id)
     first = loading.first_row_per_trip(accepted, order_cols=("_file_pos", "ingest_seq"), extra_cols=("feed_file",))
-    appended = loading.new_trips(first, existing.fact_trips)
+    appended = loading.new_trips(first, store.read("fact_trips", exclude_run=run_id, trips=first))
     keyed = loading.keyed_first_rows(appended, current.dim_date, current.dim_location, current.dim_vehicles)
     store.write_run("trip_journal", keyed.withColumn(PART_COLUMN, part), run_id)
     journal = store.read_run("trip_journal", run_id)

@@ -12,6 +12,8 @@ the files' report rows are moved into place in order.
 
 ``compact`` merges the files of finished runs into a new version of every table. Readers take the
 latest complete version and the runs after it, so a stop at any point leaves a usable warehouse.
+Merged facts lie in buckets by a hash of their trip id, so a load looks for its trips only where
+they can be.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -69,10 +71,18 @@ RUN_COLUMN = "run"
 # Feed file whose report row makes a row visible; empty in a run that is published as a whole.
 PART_COLUMN = "load_part"
 
+# Folders of the merged facts: trips whose hashed id leaves the same rest when divided by their number.
+BUCKET_COLUMN = "bucket"
+
 # Rows of one file of a compacted table.
 ROWS_PER_FILE = 2_000_000
 
 
+def bucket_of(trip_uuid: str, buckets: int) -> Column:
+    """Name of the bucket a trip's fact lies in; it also says how many there are."""
+    return F.format_string(f"%06d-of-{buckets}", F.pmod(F.xxhash64(trip_uuid), F.lit(buckets)))
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -117,8 +127,11 @@ class StarStore:
                 return int(name), {r[0] for r in self.spark.read.parquet(runs).collect()}
         return 0, set()
 
-    def read_runs(self, name: str) -> DataFrame:
-        """Rows this store wrote to the table, with the run and part each belongs to; empty before the first write."""
+    def read_runs(self, name: str, trips: DataFrame | None = None) -> DataFrame:
+        """Rows this store wrote to the table, with the run and part each belongs to; empty before the first write.
+
+        With ``trips`` merged facts are read only from the buckets that those trips fall in.
+        """
         own = STORE_SCHEMAS[name].fields + [StructField(PART_COLUMN, StringType())]
         schema = StructType(own + [StructField(RUN_COLUMN, StringType())])
         version, merged = self.latest_version()
@@ -126,24 +139,33 @@ class StarStore:
         later = [os.path.join(self.path(name), f) for f in folders if f.partition("=")[2] not in merged]
         tables = []
         if version:
-            tables.append(self.spark.read.schema(schema).parquet(self.version_path(version, name)))
+            merged_rows = self.spark.read.schema(schema).parquet(self.version_path(version, name))
+            if trips is not None and BUCKET_COLUMN in merged_rows.columns:
+                names = folder_names(self.spark, self.version_path(version, name))
+                buckets = int(next(n for n in names if "-of-" in n).rpartition("-")[2])
+                wanted = trips.select(bucket_of("trip_uuid", buckets)).distinct().collect()
+                merged_rows = merged_rows.where(F.col(BUCKET_COLUMN).isin([r[0] for r in wanted]))
+            tables.append(merged_rows.select(*schema.fieldNames()))
         if later:
             tables.append(self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*later))
         if not tables:
             return self.spark.createDataFrame([], schema)
         return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
 
-    def finished_runs(self, name: str) -> DataFrame:
+    def finished_runs(self, name: str, trips: DataFrame | None = None) -> DataFrame:
         """The rows of :meth:`read_runs` whose load is finished; what a stopped load left behind is not seen."""
-        runs = self.read_runs(name).fillna("", [PART_COLUMN])
+        runs = self.read_runs(name, trips).fillna("", [PART_COLUMN])
         if name == "load_runs":
             return runs
         finished = self.read_runs("load_runs").fillna("", [PART_COLUMN]).select(RUN_COLUMN, PART_COLUMN).distinct()
         return runs.join(finished, [RUN_COLUMN, PART_COLUMN], "left_semi")
 
-    def read(self, name: str, exclude_run: str | None = None) -> DataFrame:
-        """The whole table: stored base rows plus the rows of every finished load (except run ``exclude_run``)."""
-        runs = self.finished_runs(name)
+    def read(self, name: str, exclude_run: str | None = None, trips: DataFrame | None = None) -> DataFrame:
+        """The whole table: stored base rows plus the rows of every finished load (except run ``exclude_run``).
+
+        With ``trips`` facts of other trips may be missing.
+        """
+        runs = self.finished_runs(name, trips)
         if exclude_run is not None:
             runs = runs.where(F.col(RUN_COLUMN) != F.lit(exclude_run))
         cols = STORE_SCHEMAS[name].fieldNames()
@@ -225,8 +247,12 @@ class StarStore:
             before = _fingerprint(rows)
             files = max(1, -(-before["n"] // rows_per_file))
             target = self.version_path(version + 1, name)
-            rows.repartition(files).write.mode("overwrite").parquet(target)
-            if _fingerprint(self.spark.read.schema(rows.schema).parquet(target)) != before:
+            if name == "fact_trips":
+                dealt = rows.withColumn(BUCKET_COLUMN, bucket_of("trip_uuid", files)).repartition(files, BUCKET_COLUMN)
+                dealt.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(target)
+            else:
+                rows.repartition(files).write.mode("overwrite").parquet(target)
+            if _fingerprint(self.spark.read.schema(rows.schema).parquet(target).select(*rows.columns)) != before:
                 raise RuntimeError(f"the merged files of {name} differ from those of its runs")
         runs = self.spark.createDataFrame([(run,) for run in sorted(finished)], f"{RUN_COLUMN} string")
         runs.coalesce(1).write.mode("overwrite").parquet(self.version_path(version + 1, "runs"))

@@ -75,6 +75,25 @@ def test_compaction_changes_no_row_and_loads_go_on(spark, sf001):
     assert _rows(store) == _rows(whole)
 
 
+def test_a_load_reads_only_the_buckets_of_its_trips(spark, sf001):
+    raw, files = _first_files(spark, sf001, 40)
+    store = _new_store(spark, sf001)
+    etl.incremental_load_job(raw.where(F.col("feed_file").isin(*files[:39])), store)
+    store.compact(rows_per_file=20)
+    few = store.finished_runs("fact_trips").select("trip_uuid").orderBy("trip_uuid").limit(2).persist()
+
+    def files_read(trips):
+        return store.read_runs("fact_trips", trips).select(F.input_file_name()).distinct().count()
+
+    assert 1 <= files_read(few) <= 2 < files_read(None)
+    near = store.read("fact_trips", trips=few).join(few, "trip_uuid", "left_semi")
+    assert near.count() == 2
+    etl.incremental_load_job(raw, store)
+    whole = _new_store(spark, sf001)
+    etl.incremental_load_job(raw, whole)
+    assert _rows(store) == _rows(whole)
+
+
 def test_a_compaction_that_stops_is_not_read(spark, sf001, monkeypatch):
     raw, _ = _first_files(spark, sf001, 2)
     store = _new_store(spark, sf001)
