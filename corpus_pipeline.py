@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents kept so far and the folder of the other tables,
 and returns the documents it keeps. ``run`` writes every stage's result to the shared folder
-before the next one starts, so a stopped machine costs at most one stage.
+before the next one starts, so a stopped machine costs at most one stage. An empty table stays empty.
 """
 
 from __future__ import annotations

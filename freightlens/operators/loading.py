@@ -315,9 +315,8 @@ def resolve_dimension_keys(
 ) -> DataFrame:
     """Adds ``date_id``, ``source_location_id``, ``destination_location_id`` and ``vehicle_id``.
 
-    The date and vehicle lookups are bounded by the calendar and the vehicle list, so
-    they are broadcast; the location lookup is left to the planner, which broadcasts
-    it when its measured size is under the threshold and shuffles otherwise.
+    How each lookup is joined is left to the planner, which broadcasts a dimension when its
+    measured size is under the threshold and shuffles otherwise.
     """
     dates = _lookup(dim_date, ["full_date"], "date_id")
     vehicles = (
@@ -342,10 +341,10 @@ def resolve_dimension_keys(
         .withColumn("_src_type", F.lit(SOURCE_ROLE))
         .withColumn("_dst_type", F.lit(DESTINATION_ROLE))
         .withColumn("vehicle_type", F.lit(DEFAULT_VEHICLE_TYPE))
-        .join(F.broadcast(dates), "full_date", "inner")
+        .join(dates, "full_date", "inner")
         .join(src, ["source_center", "source_name", "_src_type"], "inner")
         .join(dst, ["destination_center", "destination_name", "_dst_type"], "inner")
-        .join(F.broadcast(vehicles), "vehicle_type", "inner")
+        .join(vehicles, "vehicle_type", "inner")
     )
     return keyed.drop("_src_type", "_dst_type", "vehicle_type")
 
