@@ -7,7 +7,7 @@ a long conversation is stored once; the text of an example is cut out when it is
 
 Turns are ordered by number, those without one last, and ties by role and text. Null roles
 and texts count as empty. ``<|`` inside a text gets a backslash, which keeps texts from
-posing as control strings and is taken out again when reading.
+posing as control strings and is taken out again when reading. Without turns the result is empty.
 """
 
 from __future__ import annotations

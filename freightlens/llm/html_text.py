@@ -12,7 +12,8 @@ stay too, except those made of links: a title or a short section often stands ou
 A form that holds the page's paragraphs is the page itself, and a menu that was never closed ends
 where text begins.
 
-A null or empty page, or one without content, gives an empty text.
+A null or empty page, or one without content, gives an empty text. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations

@@ -167,6 +167,7 @@ def mix(
     Columns keep their names; one that is already called ``copy`` is replaced.
     """
     _, cuts = plan_mix(docs, id_column, text_column, source_column)
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c != "copy"]
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.col(source_column).alias("source"),
@@ -176,10 +177,7 @@ def mix(
         rows.join(cuts, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("copies", _copies(F.col("draw")))
         .where("copies > 0")
-        .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("number"))
-        .select("doc.*", "number")
-        .drop("copy")
-        .withColumnRenamed("number", "copy")
+        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     )
 
 

@@ -16,6 +16,7 @@ out is only pairs that are in one class already. No group is held in one task, h
 
 Null and empty texts are copies of each other. Texts of fewer than five words count as one
 run, so only equal ones match. A null id comes last when a class picks the row that stays.
+An empty input gives an empty result.
 """
 
 from __future__ import annotations

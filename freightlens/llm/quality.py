@@ -12,6 +12,7 @@ most about ``LABELLED_TEXTS`` labelled rows, picked by hash.
 
 Null and empty texts have the log weight 0. Rows alike in id and text stay or go together.
 Without good labelled texts, or without bad ones to set the cut, everything stays.
+An empty input gives an empty result.
 """
 
 from __future__ import annotations

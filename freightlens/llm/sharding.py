@@ -11,8 +11,6 @@ equal keys share a shard. A null text counts as empty. An empty input gives an e
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +59,7 @@ def write_shards(
     A column already called ``shard`` is replaced.
     """
     stops = shard_stops(_key(id_column, text_column), shards)
-    docs.withColumn("shard", shard_at(stops, shards)).write.partitionBy("shard").parquet(os.path.join(path, "shards"))
+    docs.withColumn("shard", shard_at(stops, shards)).write.partitionBy("shard").parquet(path)
 
 
 def place_documents(

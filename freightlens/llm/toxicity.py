@@ -10,6 +10,7 @@ The lexicon is mined from at most ``LEXICON_TEXTS`` texts of each label and the
 fitted on at most ``FIT_TEXTS`` rows, both picked by hash; all texts are scored whole. Null
 texts count as empty and get a score like any text without findings. Rows whose labels
 disagree count as toxic. Without labelled rows of both kinds every score is the share of toxic labels, or 0.
+An empty input gives an empty result.
 """
 
 from __future__ import annotations

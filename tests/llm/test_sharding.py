@@ -62,6 +62,6 @@ def test_written_shards_hold_every_row_with_its_columns(spark, scratch_dir):
     docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"), F.lit("x").alias("shard"), F.lit(1).alias("size"))
     path = os.path.join(scratch_dir, "sharded")
     sharding.write_shards(docs, path)
-    back = spark.read.parquet(os.path.join(path, "shards"))
+    back = spark.read.parquet(path)
     assert back.count() == 100 and set(back.columns) == {"doc_id", "text", "size", "shard"}
     assert all(r["shard"] == _shard(str(r["doc_id"]), sharding.SHARDS) for r in back.collect())

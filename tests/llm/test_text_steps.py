@@ -121,6 +121,13 @@ def test_features_see_obfuscated_spelling():
     assert len(toxicity.text_features(None, lexicon)) == len(toxicity.text_features("x", lexicon))
 
 
+def test_mixed_rows_keep_columns_of_any_name(spark):
+    docs = _docs(spark, ["one two", "three"]).selectExpr("*", "1 as number", "'old' as copy", "7 as `draw.x`")
+    mix = mixing.mix(docs)
+    assert mix.columns == ["doc_id", "text", "source", *docs.columns[3:-3], "number", "draw.x", "copy"]
+    assert {r["copy"] for r in mix.collect()} == {1}
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, _prose(rng, rng.randrange(1, 40)), rng.choice(["a", "b", "b", "b", "c", None]), "x") for i in range(3000)]
