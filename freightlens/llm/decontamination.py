@@ -14,7 +14,8 @@ A document contains an item when at least half of the item's windows are found,
 templates with consistent values or as plain words. Templates with fewer than four literal words are not looked up, as they
 would match by chance; their plain words are. An item shorter than one window is looked up whole,
 by its plain words; one of fewer than three words is too common a phrase to tell a copy by and
-is never found. Null and empty texts contain nothing and are contained nowhere.
+is never found. Null and empty texts contain nothing and are contained nowhere. Without documents or
+without items nothing is found.
 """
 
 from __future__ import annotations
@@ -73,13 +74,25 @@ def _plain(words: str) -> F.Column:
     return F.transform(words, lambda w: F.xxhash64(F.when(_is_slot(w), F.substr(w, F.lit(2))).otherwise(w)))
 
 
-def _windows(hashes: str, length: int = WINDOW) -> F.Column:
+def _places(count) -> F.Column:
+    """The numbers from 1 to ``count``."""
+    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+
+
+def _windows(hashes: str, length: int = WINDOW, starts: F.Column | None = None) -> F.Column:
     """Where each run of ``length`` word hashes in a column begins, and its hash; none for shorter texts."""
-    last = F.size(hashes) - length + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    starts = _places(F.size(hashes) - length + 1) if starts is None else starts
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i, length)).alias("window")))
 
 
+def _starts_around_slots(words: str) -> F.Column:
+    """Where windows begin that hold a name, number or unit; in all others plain words and template are the same."""
+    last = F.size(words) - WINDOW + 1
+    slots = F.filter(_places(F.size(words)), lambda i: _is_slot(F.get(words, i - 1)))
+    around = F.transform(slots, lambda i: F.sequence(F.greatest(i - WINDOW + 1, F.lit(1)), F.greatest(i, F.lit(1))))
+    return F.filter(F.array_distinct(F.flatten(around)), lambda i: i <= last)
+
+
 def benchmark_windows(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """Each window of each item that is looked up, as a template and as ``plain`` words.
 
@@ -105,8 +118,16 @@ def _search(docs: DataFrame, windows: DataFrame, short: list[int]) -> DataFrame:
     ``short`` has the lengths of items below one window. The document's words are only cut out for windows that were found.
     """
     split = docs.withColumn("split", _words(F.col("marked")))
-    hashed = split.select("id", "key", "marked", _template("split").alias("template"), _plain("split").alias("plain_words"))
-    runs = F.concat(_windows("template"), *(_windows("plain_words", length) for length in (WINDOW, *short)))
+    hashed = split.select(
+        "id",
+        "key",
+        "marked",
+        _template("split").alias("template"),
+        _plain("split").alias("plain_words"),
+        _starts_around_slots("split").alias("around_slots"),
+    )
+    plain = _windows("plain_words", starts=F.col("around_slots"))
+    runs = F.concat(_windows("template"), plain, *(_windows("plain_words", length) for length in short))
     looked_up = hashed.select("id", "key", "marked", F.inline(runs).alias("from", "window"))
     found = looked_up.join(F.broadcast(windows), "window")
     slots = ~F.col("plain") & (F.size(F.filter("words", _is_slot)) > 0)
