@@ -1,20 +1,18 @@
 """Hourly departures and arrivals of each centre, kept current while the feed streams in.
 
-The stream keeps one small state per leg: the hours of its earliest start and latest end so far. When
-a row moves one of them, the leg is taken out of the old hour and put into the new one, however late
-the row arrives. Repeated rows move nothing. Each micro-batch writes its changes to its own folder
-with overwrite, so a batch that is replayed after a stop replaces its changes instead of adding to them.
+The stream keeps one small state per leg: the different hours of its starts and ends, and when each
+came. When a row moves the earliest start or the latest end, the leg is taken out of the old hour and
+put into the new one, however late the row arrives. Repeated rows move nothing. Each micro-batch
+writes its changes to its own folder with overwrite, so a batch that is replayed after a stop
+replaces its changes instead of adding to them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from freightlens.functions.expressions import hour_from_number, hour_number, strip_whitespace
 from freightlens.operators import cleaning, loading
@@ -23,27 +21,6 @@ from freightlens.operators.legs import LEG_KEY
 CHANGES_SCHEMA = "center_code string, hour_no long, departures long, arrivals long"
 
 
-def _move_leg(
-    key: tuple[str, str, str], rows: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Changes to the hourly counts that a leg's new rows bring."""
-    old_start, old_end = state.get if state.exists else (None, None)
-    starts, ends = [old_start], [old_end]
-    for part in rows:
-        starts.append(part["start_hour"].min())
-        ends.append(part["end_hour"].max())
-    start = min((int(h) for h in starts if pd.notna(h)), default=None)
-    end = max((int(h) for h in ends if pd.notna(h)), default=None)
-    state.update((start, end))
-    _, source, destination = key
-    changes = []
-    if start != old_start:
-        changes += [(source, hour, n, 0) for hour, n in ((old_start, -1), (start, 1)) if hour is not None]
-    if end != old_end:
-        changes += [(destination, hour, 0, n) for hour, n in ((old_end, -1), (end, 1)) if hour is not None]
-    yield pd.DataFrame(changes, columns=["center_code", "hour_no", "departures", "arrivals"])
-
-
 def centre_changes(stream: DataFrame) -> DataFrame:
     """The changes to each centre's hourly counts as a stream, from a stream of raw feed rows."""
     raw = cleaning.null_na_tokens(cleaning.normalize_column_names(stream))
@@ -53,10 +30,35 @@ def centre_changes(stream: DataFrame) -> DataFrame:
         *[strip_whitespace(c).alias(c) for c in LEG_KEY[1:]],
         hour_number("od_start_time").alias("start_hour"),
         hour_number("od_end_time").alias("end_hour"),
+        F.current_timestamp().alias("at"),
+    )
+    # A micro-batch has one time, so what came before the latest time is what earlier ones knew of the leg.
+    legs = hours.groupBy(*LEG_KEY).agg(F.collect_set(F.struct("at", "start_hour", "end_hour")).alias("told"))
+    before = F.filter("told", lambda t: t["at"] < F.array_max("told.at"))
+    moved = legs.select(
+        *LEG_KEY[1:],
+        F.array_min(before["start_hour"]).alias("old_start"),
+        F.array_min("told.start_hour").alias("start"),
+        F.array_max(before["end_hour"]).alias("old_end"),
+        F.array_max("told.end_hour").alias("end"),
     )
-    return hours.groupBy(*LEG_KEY).applyInPandasWithState(
-        _move_leg, CHANGES_SCHEMA, "start_hour long, end_hour long", "update", GroupStateTimeout.NoTimeout
+
+    def change(center: str, hour: str, departures: int, arrivals: int):
+        return F.struct(
+            F.col(center).alias("center_code"),
+            F.col(hour).alias("hour_no"),
+            F.lit(departures).cast("long").alias("departures"),
+            F.lit(arrivals).cast("long").alias("arrivals"),
+        )
+
+    changes = F.array(
+        change("source_center", "old_start", -1, 0),
+        change("source_center", "start", 1, 0),
+        change("destination_center", "old_end", 0, -1),
+        change("destination_center", "end", 0, 1),
     )
+    # A leg that stays where it was is taken out and put back, which adds up to nothing.
+    return moved.select(F.inline(changes)).where("hour_no is not null")
 
 
 def run_centre_stream(stream: DataFrame, work_dir: str, once: bool = True):

@@ -196,6 +196,12 @@ def test_a_late_row_moves_a_leg_to_another_hour_and_a_replay_changes_nothing(spa
     assert counts("again", first + late) == moved
 
 
+def test_centre_changes_are_worked_out_without_python(spark):
+    folder = tempfile.mkdtemp(prefix="run-centres-", dir="/tmp")
+    stream = spark.readStream.schema(feed_rows(spark, [{}]).schema).parquet(folder)
+    assert "Pandas" not in centre_load.centre_changes(stream)._jdf.queryExecution().analyzed().toString()
+
+
 def test_sums_are_exact_in_any_order(spark):
     values = [0.1] * 10 + [1e15, -1e15, None]
     for seed in range(3):
