@@ -64,32 +64,31 @@ def load_feed_job(
     comparison excludes it, so rerunning a run after a crash gives the same tables,
     and loading the same feed again as a new run adds nothing.
 
-    The cleaned rows, marked with their reject reason and budget, are written once
-    so the later steps do not recompute them; pass ``materialize=False`` when
-    ``cleaned`` already reads a written table.
+    The cleaned rows are written once so the later steps do not recompute them; pass
+    ``materialize=False`` when ``cleaned`` already reads a written table. What is known of each
+    feed file (its place and where its budget ends) is small and travels to the rows, so
+    marking them shuffles nothing.
     """
-    spark = cleaned.sparkSession
     existing = store.star(exclude_run=run_id)
+    if materialize:
+        cleaned = _written_aside(store, cleaned, run_id, "cleaned_feed")
     flagged = loading.with_reject_reason(cleaned)
     if per_file:
-        files = flagged.groupBy("feed_file").agg(F.min("received_at").alias("_received"))
+        files = cleaned.groupBy("feed_file").agg(F.min("received_at").alias("_received"))
         positions = files.select(
             "feed_file", F.row_number().over(Window.orderBy("_received", "feed_file")).alias("_file_pos")
         )
-        flagged = flagged.join(positions, "feed_file", "inner")
+        flagged = flagged.join(F.broadcast(_written_aside(store, positions, run_id, "file_positions")), "feed_file")
     else:
         flagged = flagged.withColumn("_file_pos", F.lit(1))
     if max_errors is None:
         marked = flagged.withColumn("_in_budget", F.lit(True))
     else:
         cuts = loading.error_budget_cuts(flagged, ["_file_pos"], max_errors)
-        marked = flagged.join(cuts, "_file_pos", "left").withColumn(
+        cuts = _written_aside(store, cuts, run_id, "budget_cuts")
+        marked = flagged.join(F.broadcast(cuts), "_file_pos", "left").withColumn(
             "_in_budget", F.col("budget_cut").isNull() | (F.col("ingest_seq") <= F.col("budget_cut"))
         )
-    if materialize:
-        marked_path = store.work_path(run_id, "marked_feed")
-        marked.write.mode("overwrite").parquet(marked_path)
-        marked = spark.read.parquet(marked_path)
     kept = marked.where(F.col("_in_budget"))
     accepted = loading.accepted_rows(kept)
 
@@ -138,6 +137,13 @@ def load_feed_job(
     return store.read_run("load_runs", run_id)
 
 
+def _written_aside(store: StarStore, df: DataFrame, run_id: str, name: str) -> DataFrame:
+    """``df`` written as an intermediate table of the run, replacing an earlier attempt's, and read back."""
+    path = store.work_path(run_id, name)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_new_members(
     store: StarStore, existing: Star, accepted: DataFrame, run_id: str, per_file: bool = False
 ) -> None:

@@ -184,6 +184,20 @@ def test_what_a_stopped_load_left_is_not_seen(spark, sf0001):
     assert _star_rows(store) == _star_rows(whole)
 
 
+def test_a_load_file_by_file_works_each_row_out_once(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        seen.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    cleaned = cleaning.clean_segments(read_feed(spark, sf0001)).localCheckpoint()
+    store = StarStore(spark, _fresh_dir("once"), base=read_star(spark, sf0001))
+    etl.load_feed_job(store, cleaned.where(counted("ingest_seq")), "once", per_file=True)
+    assert seen.value == cleaned.count()
+
+
 def test_streaming_load_matches_batch(spark, sf0001):
     work = _fresh_dir("stream-load")
     landing = os.path.join(work, "landing")
