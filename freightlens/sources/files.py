@@ -25,6 +25,9 @@ _CSV_OPTIONS = {
 # task, and these are the bits in which Spark counts the rows of a task.
 _ROW_BITS = 33
 
+# Rows of one file of the cleaned export, so that no task has to read a large one.
+_ROWS_PER_CSV = 250_000
+
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads feed CSV files with headers, every column as text, and numbers the rows in arrival order.
@@ -54,8 +57,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Overwrites the cleaned CSV export (with a header) at ``path``."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Overwrites the cleaned CSV export at ``path``: files with a header and a bounded number of rows."""
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:

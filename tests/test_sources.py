@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from freightlens.plans import etl
+from freightlens.sources import files as feed_files
 from freightlens.sources.files import read_clean_csv, read_raw_csv, replace_staging_table, write_clean_csv
 from freightlens.sources.tables import read_feed
 
@@ -18,6 +19,16 @@ def test_cleaned_csv_round_trip_on_dirty_rows(spark, sf0001):
     assert cleaned.exceptAll(back).count() == 0 and back.exceptAll(cleaned).count() == 0
 
 
+def test_cleaned_csv_is_cut_into_files_that_one_task_can_read(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(feed_files, "_ROWS_PER_CSV", 100)
+    cleaned = etl.clean_trip_feed(spark, sf0001).coalesce(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-csv-", dir="/tmp"), "cleaned")
+    write_clean_csv(cleaned, path)
+    back = read_clean_csv(spark, path)
+    assert len(back.inputFiles()) == -(-cleaned.count() // 100) > 1
+    assert cleaned.exceptAll(back).count() == 0 and back.exceptAll(cleaned).count() == 0
+
+
 def test_staging_table_keeps_extra_columns(spark, sf0001):
     raw = read_feed(spark, sf0001).selectExpr("*", "'x' AS `Extra Column`")
     folder = tempfile.mkdtemp(prefix="run-staging-", dir="/tmp")
