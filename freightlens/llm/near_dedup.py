@@ -10,9 +10,11 @@ near-duplicates when aligned runs make up 0.8 or more of all their distinct runs
 Copies are settled first, so only distinct texts are compared. Within a group of equal
 samples each text is first compared with a few leaders: the one whose samples are shared most,
 which is the likely original, and six picked by hash, which groups that overlap share. Verified
-links are joined into classes. Then every member outside its group's largest class is compared
-with all members of other classes, so no link between two classes is missed, and what is left
-out is only pairs that are in one class already. No group is held in one task, however large it is.
+links are joined into classes. Texts of different classes are then paired by what sets them apart
+from their group's first leader: a text that is no near-duplicate of the leader has so many such
+differences that its own near-duplicates must share some of them. Only texts that share one of
+enough differences are compared, which misses no link between two classes and passes over the
+many texts that merely stem from the same original. No group is held in one task, however large it is.
 
 Null and empty texts are copies of each other. Texts of fewer than five words count as one
 run, so only equal ones match. A null id comes last when a class picks the row that stays.
@@ -40,10 +42,15 @@ EQUAL_SAMPLES = 2
 HASH_LEADERS = 6
 GROUP = ["hash", "sample"]
 
+# Near-duplicates differ in at most this share of the distinct runs of both.
+DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
+COUNTERS = 2**18
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SCALES = np.random.default_rng(5).integers(1, 2**63, (HASHES, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 _SKETCH = "words binary, digest binary, samples array<long>"
+_DIFFERENCES = "runs int, leader_runs int, added array<long>, lacking array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -118,15 +125,44 @@ def aligned_similarity(a: bytes, b: bytes) -> float:
     return aligned / (total - aligned)
 
 
+def differences(words: bytes, leader: bytes) -> tuple[int, int, list[int], list[int]]:
+    """Number of the text's distinct runs, of its leader's, the runs that the leader lacks, and those that only it has."""
+    own, led = _distinct_runs(words), _distinct_runs(leader)
+    added, lacking = np.setdiff1d(own, led, assume_unique=True), np.setdiff1d(led, own, assume_unique=True)
+    return len(own), len(led), added.view(np.int64).tolist(), lacking.view(np.int64).tolist()
+
+
+class _RarestFirst:
+    """Picks the differences by which a text finds its near-duplicates, given how many texts share each, roughly.
+
+    Near-duplicates share one of those picked. Where a text is so close to its leader that they may
+    share none, the end of the differences counts as one more, written as 0.
+    """
+
+    def __init__(self, shared: np.ndarray):
+        self.shared = shared
+
+    def __call__(self, runs: int, leader_runs: int, added: list[int], lacking: list[int]) -> list[int]:
+        differ = np.array(added + lacking, np.int64)
+        order = np.lexsort((differ, self.shared[differ % len(self.shared)]))
+        first = differ[order[: int(DIFFERENCE * (1 + 1 / SIMILARITY) * runs + 1e-6) + 1]].tolist()
+        return first + [0] * (len(differ) <= DIFFERENCE * (runs + leader_runs) + 1e-6)
+
+
+def _times_shared(compared: DataFrame) -> np.ndarray:
+    """How many texts have each difference, summed over the differences that fall in one of ``COUNTERS`` counters."""
+    differ = compared.select(F.explode(F.concat("added", "lacking")).alias("run"))
+    counts = differ.groupBy(F.pmod("run", F.lit(COUNTERS)).alias("counter")).agg(F.count("*").alias("n")).toPandas()
+    shared = np.zeros(COUNTERS, np.int64)
+    shared[counts["counter"].to_numpy(np.int64)] = counts["n"]
+    return shared
+
+
 def _sample_groups(samples: DataFrame) -> DataFrame:
-    """``row``, ``hash`` and ``sample`` of each sample that several rows share, with the group's ``size``."""
+    """``row``, ``hash`` and ``sample`` of each sample that several rows share, with the group's ``leaders``."""
     exploded = samples.select("row", F.posexplode("samples").alias("hash", "sample"))
     shared = exploded.groupBy(*GROUP).agg(F.count("*").alias("size")).where("size > 1")
-    return written(exploded.join(shared, GROUP), "sample-groups")
-
-
-def _pairs_with_leaders(members: DataFrame, samples: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of rows to verify: each member of a group with the group's leaders."""
+    members = written(exploded.join(shared, GROUP), "sample-groups")
     weights = members.groupBy("row").agg(F.sum("size").alias("weight"))
     by_hash = [F.min(F.struct(F.xxhash64("row", F.lit(i)), "row"))["row"] for i in range(HASH_LEADERS)]
     leaders = (
@@ -134,45 +170,75 @@ def _pairs_with_leaders(members: DataFrame, samples: DataFrame) -> DataFrame:
         .groupBy(*GROUP)
         .agg(F.array(F.max(F.struct("weight", -F.col("row"), "row"))["row"], *by_hash).alias("leaders"))
     )
+    return written(members.join(leaders, GROUP).select("row", "leaders").distinct(), "leaders")
+
+
+def _with_equal_samples(pairs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The pairs that share enough samples."""
+    of_a = samples.select(F.col("row").alias("a"), F.col("samples").alias("samples_a"))
+    of_b = samples.select(F.col("row").alias("b"), F.col("samples").alias("samples_b"))
+    equal = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
+    return pairs.join(of_a, "a").join(of_b, "b").where(equal >= EQUAL_SAMPLES).select("a", "b")
+
+
+def _pairs_with_leaders(members: DataFrame, samples: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of rows to verify: each member of a group with the group's leaders."""
     pairs = (
-        members.join(leaders, GROUP)
-        .select("row", F.explode("leaders").alias("leader"))
+        members.select("row", F.explode("leaders").alias("leader"))
         .where("row != leader")
         .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b"))
         .distinct()
     )
-    of_a = samples.select(F.col("row").alias("a"), F.col("samples").alias("samples_a"))
-    of_b = samples.select(F.col("row").alias("b"), F.col("samples").alias("samples_b"))
-    equal = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
-    return pairs.join(of_a, "a").join(of_b, "b").where(equal >= EQUAL_SAMPLES).select("a", "b")
+    return _with_equal_samples(pairs, samples)
 
 
-def _pairs_between_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs ``a`` < ``b`` of rows in different classes that share enough samples.
+def _pairs_between_classes(members: DataFrame, samples: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of rows in different classes that share enough samples and may be near-duplicates.
 
-    One row of such a pair is always outside the largest class of a group they share, so only
-    those rows look for partners. Each pair comes once from each group, which counts its equal samples.
+    Rows that share a sample share its first leader. One row of a pair is always outside the
+    leader's class, so only those rows look for partners.
     """
-    labelled = members.join(labels, F.col("row") == F.col("node"), "left").select(
-        *GROUP, "row", F.coalesce("label", "row").alias("label")
+    led = members.select("row", F.col("leaders")[0].alias("leader")).distinct()
+    of_leader = labels.select(F.col("node").alias("leader"), F.col("label").alias("leading"))
+    labelled = (
+        led.join(labels.withColumnRenamed("node", "row"), "row", "left")
+        .join(of_leader, "leader", "left")
+        .select("leader", "row", F.coalesce("label", "row").alias("label"), F.coalesce("leading", "leader").alias("leading"))
+        .withColumn("outside", F.col("label") != F.col("leading"))
     )
-    sizes = labelled.groupBy(*GROUP, "label").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy(*GROUP).agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
-    open_groups = written(
-        labelled.join(largest.where("classes > 1").drop("classes"), GROUP)
-        .select(*GROUP, "row", "label", (F.col("label") != F.col("largest")).alias("outside")),
-        "open-groups",
+    labelled = written(labelled, "led-texts")
+    open_leaders = labelled.where("outside").select("leader").distinct()
+    compare = F.udf(differences, _DIFFERENCES, useArrow=False)
+    compared = written(
+        labelled.join(open_leaders, "leader", "left_semi")
+        .join(words, "row")
+        .join(words.select(F.col("row").alias("leader"), F.col("words").alias("leader_words")), "leader")
+        .select("leader", "row", "label", "outside", compare("words", "leader_words").alias("d"))
+        .select("leader", "row", "label", "outside", "d.*"),
+        "differences",
     )
-    others = open_groups.select(*GROUP, *(F.col(c).alias(f"other_{c}") for c in ("row", "label", "outside")))
-    return (
-        open_groups.where("outside")
-        .join(others, GROUP)
+    pick = F.udf(_RarestFirst(_times_shared(compared)).__call__, "array<long>", useArrow=False)
+    marks = written(
+        compared.select(
+            *("leader", "row", "label", "outside", "runs"),
+            (F.size("added") + F.size("lacking")).alias("differ"),
+            F.posexplode(pick("runs", "leader_runs", "added", "lacking")).alias("place", "run"),
+        ),
+        "rarest-differences",
+    )
+    others = marks.select("leader", "run", *(F.col(c).alias(f"other_{c}") for c in marks.columns if c not in ("leader", "run")))
+    # Were the first common difference any later, too few would be left for near-duplicates to share.
+    allowed = DIFFERENCE * (F.col("runs") + F.col("other_runs")) + 1e-6
+    apart = F.col("differ") - F.col("other_differ")
+    pairs = (
+        marks.where("outside")
+        .join(others, ["leader", "run"])
         .where("label != other_label and (not other_outside or row < other_row)")
-        .groupBy(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b"))
-        .agg(F.count("*").alias("equal"))
-        .where(F.col("equal") >= EQUAL_SAMPLES)
-        .select("a", "b")
+        .where((2 * F.col("place") <= allowed + apart) & (2 * F.col("other_place") <= allowed - apart))
+        .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b"))
+        .distinct()
     )
+    return _with_equal_samples(pairs, samples)
 
 
 def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -210,7 +276,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     members = _sample_groups(samples)
     links = written(_verified(written(_pairs_with_leaders(members, samples), "candidate-pairs"), words), "leader-links")
     labels = component_labels(links)
-    further = written(_verified(written(_pairs_between_classes(members, labels), "further-pairs"), words), "further-links")
+    further = written(_verified(written(_pairs_between_classes(members, samples, words, labels), "further-pairs"), words), "further-links")
     if not further.isEmpty():
         labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(further))
     labelled = distinct.join(labels, F.col("row") == F.col("node"), "left").withColumn(

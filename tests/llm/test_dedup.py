@@ -119,6 +119,36 @@ def test_no_link_is_lost_in_a_large_group(spark):
     assert [found[i] for i in range(len(texts))] == label
 
 
+def test_texts_that_only_stem_from_one_original_are_not_paired_with_each_other(spark, monkeypatch):
+    rng = random.Random(9)
+    base = _words(rng, 150)
+    texts = [base]
+    for i in range(300):
+        copy = list(base)
+        for place in rng.sample(range(150), 6):
+            copy[place] = f"new{i}x{place}"
+        texts.append(copy)
+    tables = {}
+    write = near_dedup.written
+    monkeypatch.setattr(near_dedup, "written", lambda df, job: tables.setdefault(job, write(df, job)))
+    docs = spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    near_dedup.near_duplicate_classes(docs)
+    assert tables["further-pairs"].count() < len(texts)
+
+
+def test_texts_with_the_passages_of_their_leader_in_another_order_find_each_other(spark):
+    rng = random.Random(10)
+    base = _words(rng, 200)
+    turned = base[100:] + base[:100]
+    texts = [base] + [turned[:i] + ["new"] * (i > 0) + turned[i + 1 :] for i in (0, 50, 150)]
+    sketches = [near_dedup.sketch(" ".join(t)) for t in texts]
+    rows = spark.createDataFrame([(i, bytearray(s[0]), s[2]) for i, s in enumerate(sketches)], "row long, words binary, samples array<long>")
+    members = spark.createDataFrame([(i, [0]) for i in range(4)], "row long, leaders array<long>")
+    apart = spark.createDataFrame([], "node long, label long")
+    pairs = near_dedup._pairs_between_classes(members, rows.select("row", "samples"), rows.select("row", "words"), apart).collect()
+    assert {(1, 2), (1, 3), (2, 3)} <= {tuple(pair) for pair in pairs}
+
+
 def test_near_copies_of_nothing(spark):
     assert near_dedup.near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
