@@ -272,8 +272,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
     distinct = written(texts.groupBy("digest").agg(first).select("digest", "first.*"), "distinct-texts")
     samples = written(texts.select("row", "samples").join(distinct.select("row"), "row", "left_semi"), "samples")
-    words = texts.select("row", "words")
     members = _sample_groups(samples)
+    # Only these texts are ever compared, so the others' words are left out of all later joins.
+    words = written(texts.select("row", "words").join(members.select("row"), "row", "left_semi"), "words-to-compare")
     links = written(_verified(written(_pairs_with_leaders(members, samples), "candidate-pairs"), words), "leader-links")
     labels = component_labels(links)
     further = written(_verified(written(_pairs_between_classes(members, samples, words, labels), "further-pairs"), words), "further-links")
