@@ -3,10 +3,10 @@
 The feed is read with a file stream source. Each micro-batch is cleaned and
 loaded by the batch operators inside ``foreachBatch``:
 
-* Exact repeats are dropped by a stateful streaming aggregation keyed on the 23
-  trip fields (the state store keeps each distinct row's first arrival), so a
-  repeat arriving much later is still dropped and each micro-batch costs in
-  proportion to its own size. Rows may arrive in any order.
+* Exact repeats are dropped by a key, a 128-bit hash of the 23 trip fields, which the staging
+  table keeps with every row. A micro-batch drops its own repeats and the rows whose key an
+  earlier one staged, so a repeat arriving much later is still dropped. Repeats have the same
+  creation date, so only the keys of the dates in the micro-batch are read. Rows may arrive in any order.
 * Every write of batch ``N`` goes to its own ``batch=N`` / ``run=batch-N``
   folders with overwrite, and comparisons exclude batch ``N`` itself; a batch
   replayed after a restart therefore replaces its own output and never doubles it.
@@ -20,16 +20,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.expressions import NA_TOKENS, parse_wallclock
 from freightlens.operators import cleaning
 from freightlens.plans.etl import load_feed_job
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, RAW_FEED_SCHEMA, TRIP_FIELDS
-from freightlens.sources.store import StarStore
+from freightlens.sources.store import StarStore, folder_names
 
 BATCH_COLUMN = "batch"
 
+# Columns of the staging table that later micro-batches look for repeats by.
+KEY_COLUMNS = ["row_key_a", "row_key_b"]
+DATE_COLUMN = "created_on"
+
 
 def feed_stream(
     spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", max_files_per_trigger: int = 1
@@ -44,25 +49,23 @@ def feed_stream(
     )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Per distinct row of trip fields, its first arrival: a stateful streaming aggregation.
+def row_keys() -> list[Column]:
+    """Two 64-bit hashes over all trip fields, which tell rows apart as one 128-bit key.
+
+    Hashes pass over NULL, so an NA token stands in for it: no cleaned text equals one.
+    """
+    fields = [F.coalesce(F.col(c), F.lit(NA_TOKENS[-1])) for c in TRIP_FIELDS]
+    return [F.xxhash64(F.lit(salt), *fields).alias(name) for salt, name in enumerate(KEY_COLUMNS)]
+
+
+def first_arrivals(raw: DataFrame) -> DataFrame:
+    """Per distinct row of trip fields, the one with the lowest ``ingest_seq``, with its key.
 
-    The state store keeps one entry per distinct row, so a repeat arriving much later
-    still finds its original. Emitted in update mode: each micro-batch returns every key it
-    touched. ``_since`` and ``_seen`` are the times of the first and the latest micro-batch
-    that held the key, so they are equal exactly for keys that are new.
+    The rows come out dealt and sorted by key, so looking the keys up needs no second shuffle of whole rows.
     """
-    raw = cleaning.null_na_tokens(cleaning.normalize_column_names(stream))
     carried = [c for c in raw.columns if c not in TRIP_FIELDS and c != "ingest_seq"]
-    return (
-        raw.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*TRIP_FIELDS)
-        .agg(
-            F.min(F.struct("ingest_seq", *carried)).alias("_first"),
-            F.min("_batch_time").alias("_since"),
-            F.max("_batch_time").alias("_seen"),
-        )
-    )
+    first = F.min(F.struct("ingest_seq", *carried, *TRIP_FIELDS)).alias("_first")
+    return raw.groupBy(*row_keys()).agg(first).select(*KEY_COLUMNS, "_first.*")
 
 
 class StreamingCleaner:
@@ -71,12 +74,28 @@ class StreamingCleaner:
     def __init__(self, staging_path: str):
         self.staging_path = staging_path
 
+    def staged_keys(self, raw: DataFrame, batch_id: int) -> DataFrame | None:
+        """Keys that earlier micro-batches staged for the creation dates in ``raw``; None before the first."""
+        spark = raw.sparkSession
+        folders = [f for f in folder_names(spark, self.staging_path) if f.startswith(f"{BATCH_COLUMN}=")]
+        earlier = [os.path.join(self.staging_path, f) for f in folders if int(f.partition("=")[2]) < batch_id]
+        if not earlier:
+            return None
+        created = F.to_date(parse_wallclock("trip_creation_time"))
+        first, last = raw.agg(F.min(created), F.max(created)).first()
+        staged = spark.read.schema(f"{' bigint, '.join(KEY_COLUMNS)} bigint, {DATE_COLUMN} date").parquet(*earlier)
+        return staged.where(F.col(DATE_COLUMN).between(first, last) | F.col(DATE_COLUMN).isNull()).select(*KEY_COLUMNS)
+
     def clean_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Cleans the micro-batch's new rows; returns them as written to the staging table."""
-        rows = batch.where("_since = _seen").select(*TRIP_FIELDS, "_first.*")
+        raw = cleaning.null_na_tokens(cleaning.normalize_column_names(batch))
+        rows = first_arrivals(raw)
+        staged = self.staged_keys(raw, batch_id)
+        if staged is not None:
+            rows = rows.join(staged, KEY_COLUMNS, "left_anti")
         cleaned = cleaning.order_clean_columns(cleaning.standardize_fields(rows))
         target = os.path.join(self.staging_path, f"{BATCH_COLUMN}={batch_id}")
-        cleaned.write.mode("overwrite").parquet(target)
+        cleaned.withColumn(DATE_COLUMN, F.to_date("trip_creation_time")).write.mode("overwrite").parquet(target)
         return batch.sparkSession.read.parquet(target)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -97,24 +116,14 @@ class StreamingLoader(StreamingCleaner):
 
 def run_clean_stream(stream: DataFrame, staging_path: str, checkpoint: str, once: bool = True):
     """Starts the cleaning stream; with ``once`` it processes what has arrived and stops."""
-    writer = (
-        first_arrivals(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(StreamingCleaner(staging_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(StreamingCleaner(staging_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_load_stream(stream: DataFrame, store: StarStore, checkpoint: str, once: bool = True):
     """Starts the loading stream; with ``once`` it processes what has arrived and stops."""
-    writer = (
-        first_arrivals(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(StreamingLoader(store))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(StreamingLoader(store)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 

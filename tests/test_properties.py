@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import cleaning, loading, quality, reports, sampling, views
 from freightlens.plans import dashboard, etl
+from freightlens.schemas import RAW_FEED_SCHEMA
 from freightlens.sources.store import StarStore
 from freightlens.sources.tables import read_feed, read_star
 from freightlens.streaming import feed_stream
@@ -159,6 +160,26 @@ def test_late_files_reach_the_stream(spark, sf0001):
     assert rows.count() == etl.clean_trip_feed(spark, sf0001).count()
 
 
+def test_late_repeats_are_found_without_keeping_rows_in_state(spark):
+    # Rows made up for this test: the same texts in other fields, an unreadable date, and NA tokens that count as equal.
+    rows = [
+        {"ingest_seq": 1, "trip_uuid": "trip-a", "source_name": "Pune", "factor": None},
+        {"ingest_seq": 2, "trip_uuid": "trip-a", "source_name": None, "destination_name": "Pune"},
+        {"ingest_seq": 3, "trip_uuid": "trip-b", "trip_creation_time": "soon"},
+        {"ingest_seq": 4, "trip_uuid": "trip-b", "trip_creation_time": "2025-03-03 10:00:00"},
+    ]
+    repeats = [{**row, "ingest_seq": row["ingest_seq"] + 10, "factor": "NA"} for row in rows]
+    new = {"ingest_seq": 9, "trip_uuid": "trip-c", "trip_creation_time": "2025-03-04 10:00:00"}
+    work = _fresh_dir("stream-repeats")
+    landing = os.path.join(work, "landing")
+    for drop, arrived in enumerate([[rows[0], repeats[0], *rows[1:]], [*repeats, new], repeats]):
+        frame = spark.createDataFrame([{c: row.get(c) for c in RAW_FEED_SCHEMA.fieldNames()} for row in arrived], RAW_FEED_SCHEMA)
+        frame.coalesce(1).write.parquet(os.path.join(landing, f"drop-{drop}"))
+        cleaned = feed_stream.clean_feed_stream(spark, landing, work)
+    assert sorted(r["ingest_seq"] for r in cleaned.collect()) == [1, 2, 3, 4, 9]
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
+
+
 def test_later_calls_never_overwrite_loaded_files(spark, sf0001):
     raw = read_feed(spark, sf0001)
     files = [r[0] for r in raw.select("feed_file").distinct().orderBy("feed_file").collect()]
