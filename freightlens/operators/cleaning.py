@@ -6,11 +6,12 @@ aggregation); every other step is a per-row projection that stays in generated c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from freightlens.functions.expressions import (
+    NA_TOKENS,
     clean_label,
     na_to_null,
     parse_decimal,
@@ -21,12 +22,17 @@ from freightlens.schemas import (
     ARRIVAL_FIELDS,
     CLEAN_COLUMNS,
     LABEL_FIELDS,
+    LOADED_FIELDS,
     MEASURE_FIELDS,
     TIME_FIELDS,
     TRIP_FIELDS,
 )
 
 
+# Names of the two hashes that tell rows apart by their trip fields.
+KEY_COLUMNS = ["row_key_a", "row_key_b"]
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Strips and lower-cases every header and turns each space into ``_``.
 
@@ -78,6 +84,15 @@ def drop_exact_duplicates(df: DataFrame, key_cols=TRIP_FIELDS) -> DataFrame:
     )
 
 
+def row_keys() -> list[Column]:
+    """Two 64-bit hashes over all trip fields, which tell rows apart as one 128-bit key.
+
+    Hashes pass over NULL, so an NA token stands in for it: no cleaned text equals one.
+    """
+    fields = [F.coalesce(F.col(c), F.lit(NA_TOKENS[-1])) for c in TRIP_FIELDS]
+    return [F.xxhash64(F.lit(salt), *fields).alias(name) for salt, name in enumerate(KEY_COLUMNS)]
+
+
 def exact_repeat_rows(df: DataFrame, key_cols=TRIP_FIELDS) -> DataFrame:
     """Every row that an exact repeat drops, with the ``ingest_seq`` of the row that is kept.
 
@@ -168,3 +183,9 @@ def clean_segments(
     if dedupe:
         df = drop_exact_duplicates(df, dedupe_keys)
     return order_clean_columns(standardize_fields(df, missing_label))
+
+
+def clean_for_loading(raw: DataFrame) -> DataFrame:
+    """Cleans the columns that a load needs and adds each row's key; exact repeats stay in and share their key."""
+    texts = null_na_tokens(normalize_column_names(raw))
+    return standardize_fields(texts.select(*ARRIVAL_FIELDS, *row_keys(), *LOADED_FIELDS))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.expressions import is_blank
+from freightlens.operators.cleaning import KEY_COLUMNS
 from freightlens.schemas import (
     DIM_DATE_SCHEMA,
     DIM_LOCATION_SCHEMA,
@@ -62,6 +63,18 @@ def with_reject_reason(clean: DataFrame) -> DataFrame:
     return clean.withColumn("reject_reason", reason)
 
 
+def counted_rows(flagged: DataFrame) -> DataFrame:
+    """What a load counts and quarantines of each feed file's rows, without the exact repeats in that file.
+
+    Repeats share the row key that cleaning gave them. Only the key, where the row stands and why it
+    is rejected are shuffled, not the row.
+    """
+    rejected_trip = F.when(F.col("reject_reason").isNotNull(), F.col("trip_uuid")).alias("trip_uuid")
+    rows = flagged.select(*KEY_COLUMNS, "_file_pos", "feed_file", "reject_reason", rejected_trip, "ingest_seq")
+    kept = rows.groupBy(*rows.columns[:-1]).agg(F.min("ingest_seq").alias("ingest_seq"))
+    return kept.drop(*KEY_COLUMNS)
+
+
 def rejected_rows(flagged: DataFrame, with_file: bool = False) -> DataFrame:
     """The rows that cannot load: ``ingest_seq``, ``trip_uuid`` as cleaned and ``reason`` (and ``feed_file``)."""
     extra = ["feed_file"] if with_file else []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from freightlens.functions.expressions import count_true
 from freightlens.operators import cleaning, feed_audit, loading, reports, views
 from freightlens.operators.views import Star
-from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, TRIP_FIELDS
+from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS
 from freightlens.session import new_work_dir
 from freightlens.sources.files import read_clean_csv, replace_staging_table, write_clean_csv
 from freightlens.sources.store import PART_COLUMN, StarStore
@@ -48,6 +48,7 @@ def load_feed_job(
     max_errors: int | None = 100,
     per_file: bool = False,
     materialize: bool = True,
+    with_repeats: bool = False,
 ) -> DataFrame:
     """Loads cleaned rows into the store's star as run ``run_id``; returns the report rows.
 
@@ -68,6 +69,9 @@ def load_feed_job(
     ``materialize=False`` when ``cleaned`` already reads a written table. What is known of each
     feed file (its place and where its budget ends) is small and travels to the rows, so
     marking them shuffles nothing.
+
+    With ``with_repeats`` (and ``per_file``) the rows come from ``cleaning.clean_for_loading`` and still hold
+    each file's exact repeats. Those add no member and no first row, so only the rows that are counted leave them out.
     """
     existing = store.star(exclude_run=run_id)
     if materialize:
@@ -81,16 +85,21 @@ def load_feed_job(
         flagged = flagged.join(F.broadcast(_written_aside(store, positions, run_id, "file_positions")), "feed_file")
     else:
         flagged = flagged.withColumn("_file_pos", F.lit(1))
-    if max_errors is None:
-        marked = flagged.withColumn("_in_budget", F.lit(True))
-    else:
-        cuts = loading.error_budget_cuts(flagged, ["_file_pos"], max_errors)
-        cuts = _written_aside(store, cuts, run_id, "budget_cuts")
-        marked = flagged.join(F.broadcast(cuts), "_file_pos", "left").withColumn(
-            "_in_budget", F.col("budget_cut").isNull() | (F.col("ingest_seq") <= F.col("budget_cut"))
-        )
+    counted = _written_aside(store, loading.counted_rows(flagged), run_id, "counted_rows") if with_repeats else flagged
+    cuts = None
+    if max_errors is not None:
+        cuts = loading.error_budget_cuts(counted, ["_file_pos"], max_errors)
+        cuts = F.broadcast(_written_aside(store, cuts, run_id, "budget_cuts"))
+
+    def marked_by_budget(rows: DataFrame) -> DataFrame:
+        if cuts is None:
+            return rows.withColumn("_in_budget", F.lit(True))
+        within = F.col("budget_cut").isNull() | (F.col("ingest_seq") <= F.col("budget_cut"))
+        return rows.join(cuts, "_file_pos", "left").withColumn("_in_budget", within)
+
+    marked = marked_by_budget(counted)
     kept = marked.where(F.col("_in_budget"))
-    accepted = loading.accepted_rows(kept)
+    accepted = loading.accepted_rows(marked_by_budget(flagged).where(F.col("_in_budget")))
 
     part = F.col("feed_file") if per_file else F.lit("")
 
@@ -202,8 +211,7 @@ def incremental_load_job(
         batch = pending[start : start + size]
         run_id = f"files-{hashlib.sha256(json.dumps(batch).encode()).hexdigest()[:16]}"
         rows = raw if len(batch) == len(ordered) else raw.where(F.col("feed_file").isin(*batch))
-        cleaned = cleaning.clean_segments(rows, dedupe_keys=TRIP_FIELDS + ("feed_file",))
-        load_feed_job(store, cleaned, run_id, max_errors, per_file=True)
+        load_feed_job(store, cleaning.clean_for_loading(rows), run_id, max_errors, per_file=True, with_repeats=True)
     return store.read("load_runs").where(F.col("feed_file").isNotNull())
 
 

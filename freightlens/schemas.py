@@ -46,6 +46,24 @@ TRIP_FIELDS = (
     "segment_factor",
 )
 
+# The trip fields that a load into the star reads.
+LOADED_FIELDS = (
+    "trip_creation_time",
+    "route_schedule_uuid",
+    "route_type",
+    "trip_uuid",
+    "source_center",
+    "source_name",
+    "destination_center",
+    "destination_name",
+    "is_cutoff",
+    "actual_distance_to_destination",
+    "actual_time",
+    "osrm_time",
+    "osrm_distance",
+    "segment_factor",
+)
+
 # Date-time fields parsed into wall-clock timestamps.
 TIME_FIELDS = ("trip_creation_time", "od_start_time", "od_end_time", "cutoff_timestamp")
 

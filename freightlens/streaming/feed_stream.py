@@ -20,19 +20,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.expressions import NA_TOKENS, parse_wallclock
+from freightlens.functions.expressions import parse_wallclock
 from freightlens.operators import cleaning
+from freightlens.operators.cleaning import KEY_COLUMNS, row_keys
 from freightlens.plans.etl import load_feed_job
 from freightlens.schemas import CLEAN_COLUMNS, FIRST_ROW_COLUMNS, RAW_FEED_SCHEMA, TRIP_FIELDS
 from freightlens.sources.store import StarStore, folder_names
 
 BATCH_COLUMN = "batch"
 
-# Columns of the staging table that later micro-batches look for repeats by.
-KEY_COLUMNS = ["row_key_a", "row_key_b"]
+# Column of the staging table that, beside the row keys, later micro-batches look for repeats by.
 DATE_COLUMN = "created_on"
 
 
@@ -49,15 +49,6 @@ def feed_stream(
     )
 
 
-def row_keys() -> list[Column]:
-    """Two 64-bit hashes over all trip fields, which tell rows apart as one 128-bit key.
-
-    Hashes pass over NULL, so an NA token stands in for it: no cleaned text equals one.
-    """
-    fields = [F.coalesce(F.col(c), F.lit(NA_TOKENS[-1])) for c in TRIP_FIELDS]
-    return [F.xxhash64(F.lit(salt), *fields).alias(name) for salt, name in enumerate(KEY_COLUMNS)]
-
-
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """Per distinct row of trip fields, the one with the lowest ``ingest_seq``, with its key.
 

@@ -13,6 +13,7 @@ from freightlens.plans.dashboard import DashboardFilters
 from freightlens.sources import store as store_module
 from freightlens.sources.store import StarStore
 from freightlens.sources.tables import read_feed, read_star
+from tests.helpers import feed_rows
 
 
 def _new_store(spark, data_dir):
@@ -56,6 +57,25 @@ def test_a_stopped_load_keeps_its_first_files_and_carries_on(spark, sf001, monke
     assert sorted(map(tuple, stopped.read("load_runs").collect())) == reports
 
 
+def test_a_load_counts_repeats_once_per_file_without_shuffling_whole_rows(spark, sf001, monkeypatch):
+    first, second = {"trip_uuid": "t1"}, {"trip_uuid": None}
+    rows = [first, first, second, second, {"trip_uuid": "t2"}]
+    rows += [{**r, "feed_file": "f2"} for r in (first, second, second)]
+    load, cleaned = etl.load_feed_job, []
+
+    def seen(store, rows, *args, **kwargs):
+        cleaned.append(rows)
+        return load(store, rows, *args, **kwargs)
+
+    monkeypatch.setattr(etl, "load_feed_job", seen)
+    store = _new_store(spark, sf001)
+    reports = etl.incremental_load_job(feed_rows(spark, rows), store)
+    assert sorted(map(tuple, reports.collect())) == [("f1", 3, 2, 1, 0, 3), ("f2", 2, 0, 1, 1, 1)]
+    quarantine = sorted(map(tuple, store.read("quarantine").select("ingest_seq", "feed_file").collect()))
+    assert quarantine == [(3, "f1"), (7, "f2")]
+    assert "Exchange" not in cleaned[0]._jdf.queryExecution().toString()
+
+
 def test_compaction_changes_no_row_and_loads_go_on(spark, sf001):
     raw, files = _first_files(spark, sf001, 6)
     store = _new_store(spark, sf001)
